@@ -24,6 +24,11 @@ def _v(col: str = "v"):
     return F.col(col).cast("long")
 
 
+def _complete(m: DataFrame) -> DataFrame:
+    """Cells with a label and a value; a NULL label or value is not a cell."""
+    return m.filter(F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull())
+
+
 def transpose(m: DataFrame) -> DataFrame:
     """Swap row and column labels; values and any other columns unchanged. No shuffle."""
     swap = {"i": F.col("j").alias("i"), "j": F.col("i").alias("j")}
@@ -64,7 +69,7 @@ def summary(m: DataFrame, name: str) -> DataFrame:
 def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     """The product C = A x B: ``C[i, j] = sum_k A[i, k] * B[k, j]``.
 
-    Repeated cells all contribute. The right factor is first summed per ``(k, j)``; it is
+    Repeated cells all contribute; cells with a NULL label or value are skipped. The right factor is first summed per ``(k, j)``; it is
     broadcast when its size is within :data:`BROADCAST_CELLS_LIMIT`, otherwise both sides
     are shuffled on ``k`` (AQE splits a skewed ``k``). Terms are summed per ``(i, j)`` with
     a map-side partial step.
@@ -75,7 +80,8 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     over the sorted column labels, which a scalar subquery computes once (bounded by
     :data:`DENSE_COLUMNS_LIMIT`).
     """
-    left = a.select("i", F.col("j").alias("k"), _v().alias("x"))
+    left = _complete(a).select("i", F.col("j").alias("k"), _v().alias("x"))
+    b = _complete(b)
     right = b.groupBy(F.col("i").alias("k"), "j").agg(F.sum(_v()).alias("y"))
     stats = right.agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("j").alias("cols")).first()
     r = F.broadcast(right) if stats["cells"] <= BROADCAST_CELLS_LIMIT else right
@@ -89,9 +95,9 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     found = F.collect_list(F.when(F.col("j").isNotNull(), F.struct("j", "v")))
     rows = cells.groupBy("i").agg(F.map_from_entries(found).alias("_m"))
     labels = b.agg(F.sort_array(F.collect_set("j"))).scalar()
-    filled = F.transform(labels, lambda j: F.struct(
-        j.alias("j"), F.coalesce(F.try_element_at(F.col("_m"), j), F.lit(0).cast("long")).alias("v")))
-    return rows.select("i", F.explode(filled).alias("_c")).select("i", "_c.j", "_c.v")
+    grid = rows.select("i", "_m", F.explode(labels).alias("j"))
+    value = F.coalesce(F.try_element_at(F.col("_m"), F.col("j")), F.lit(0).cast("long"))
+    return grid.select("i", "j", value.alias("v"))
 
 
 def row_dot_products(left: DataFrame, right: DataFrame, dense: bool = True) -> DataFrame:

@@ -180,3 +180,22 @@ def common_friends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.common_friends_job(spark, f"{tables_dir.rstrip('/')}/friend_lists.parquet", out,
                             out + "_followers", input_format="parquet")
     return _read_back(spark, out)
+
+
+def current_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend lists upserted in daily batches of arrival; each person's latest list."""
+    from linework.functions.text import day_of
+    from linework.streaming.graph import current_friend_lists as current
+    from linework.streaming.graph import merge_friend_list_batches
+
+    table = fresh_path(spark, "friend_list_table")
+    lines = read_table(spark, tables_dir, "friend_lists").withColumn(
+        "batch_id", F.unix_date(day_of("arrived_at")))
+    merge_friend_list_batches(lines, table)
+    return current(spark, table)
+
+
+def current_common_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common friends over each person's latest friend list only."""
+    lists = _friend_lists(spark, tables_dir, keep=("arrived_at",))
+    return graph.common_friends(graph.friend_edges(graph.latest_lists(lists)))

@@ -127,3 +127,18 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.word_count_job(spark, f"{tables_dir.rstrip('/')}/corpus_lines.parquet", out,
                         input_format="parquet")
     return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus lines merged into a stored word-count table in daily batches of arrival.
+
+    Each UTC arrival date is one batch (its id is the day number); every batch's counts are
+    stored as their own partition, so merging a day again replaces, never adds.
+    """
+    from linework.functions.text import day_of
+    from linework.streaming.word_count import current_word_counts, merge_word_count_batches
+
+    table = fresh_path(spark, "word_count_table")
+    lines = _corpus(spark, tables_dir).withColumn("batch_id", F.unix_date(day_of("arrived_at")))
+    merge_word_count_batches(lines, table)
+    return current_word_counts(spark, table)

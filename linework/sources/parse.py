@@ -55,9 +55,9 @@ def classify_follower_lines(raw: DataFrame) -> DataFrame:
     return _classify(raw, "\t", "no_tab")
 
 
-def _rejected(classified: DataFrame) -> DataFrame:
+def _rejected(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return (classified.filter(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
-            .select("line_id", "reason", "line"))
+            .select("line_id", "reason", "line", *keep))
 
 
 def parse_friend_lists(raw: DataFrame, keep: tuple[str, ...] = ()) -> Parsed:
@@ -72,7 +72,7 @@ def parse_friend_lists(raw: DataFrame, keep: tuple[str, ...] = ()) -> Parsed:
     valid = (c.filter(F.col("reason").isNull())
              .select("line_id", person.alias("person"),
                      non_empty_items(items, ",").alias("friends"), *keep))
-    return Parsed(valid, _rejected(c))
+    return Parsed(valid, _rejected(c, keep))
 
 
 def parse_follower_lists(raw: DataFrame, keep: tuple[str, ...] = ()) -> Parsed:
@@ -86,7 +86,7 @@ def parse_follower_lists(raw: DataFrame, keep: tuple[str, ...] = ()) -> Parsed:
     valid = (c.filter(F.col("reason").isNull())
              .select("line_id", friend.alias("friend"),
                      non_empty_items(items, ",").alias("persons"), *keep))
-    return Parsed(valid, _rejected(c))
+    return Parsed(valid, _rejected(c, keep))
 
 
 def _cell_ok(item):
