@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.operators.pairs import pairs_within_groups
+from linework.operators.pairs import (
+    pairs_within_groups,
+    rows_per_task_partitions,
+    spread_by_group,
+)
 
 # The right-hand factor is broadcast to every task when it has at most this many cells
 # (after summing repeated cells); larger factors are joined with a shuffle.
@@ -85,6 +89,13 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     right = b.groupBy(F.col("i").alias("k"), "j").agg(F.sum(_v()).alias("y"))
     stats = right.agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("j").alias("cols")).first()
     r = F.broadcast(right) if stats["cells"] <= BROADCAST_CELLS_LIMIT else right
+    # Spread the left rows over enough tasks for the exact number of terms the join
+    # produces; a row keeps to one task (its terms then sum up before any shuffle) unless it
+    # is very long, in which case it is split by column label.
+    terms = (left.groupBy("k").agg(F.count(F.lit(1)).alias("_nl"))
+             .join(right.groupBy("k").agg(F.count(F.lit(1)).alias("_nr")), "k")
+             .agg(F.sum(F.col("_nl") * F.col("_nr"))).first()[0] or 0)
+    left = spread_by_group(left, ["i"], "k", rows_per_task_partitions(a.sparkSession, terms))
     term = F.col("x") * F.col("y")
     if not dense:
         return left.join(r, "k").groupBy("i", "j").agg(F.sum(term).alias("v"))

@@ -22,20 +22,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 512
+DEFAULT_BLOCK_SIZE = 1024
 # Most groups that may be broadcast as the table of oversized groups (group keys and a count).
 HUB_BROADCAST_LIMIT = 2_000_000
+# Pair rows one join task should produce; the join's partition count follows from it.
+PAIRS_PER_TASK = 4_000_000
 
 
-def _hub_buckets(members: DataFrame, group_cols: list[str], block_size: int) -> DataFrame | None:
-    """Groups with more than ``block_size`` members and their bucket counts, or None."""
-    sizes = members.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    hubs = (sizes.filter(F.col("_n") > block_size)
-            .select(*group_cols, F.ceil(F.col("_n") / F.lit(block_size)).cast("int").alias("_nb")))
-    n_hubs = hubs.count()
-    if n_hubs == 0:
-        return None
-    return F.broadcast(hubs) if n_hubs <= HUB_BROADCAST_LIMIT else hubs
+def _pair_stats(sizes: DataFrame, n: str, block_size: int):
+    """Exact number of pairs and number of oversized groups, from per-group sizes."""
+    d = F.col(n).cast("long")
+    return sizes.agg(F.coalesce(F.sum(d * (d - 1) / 2), F.lit(0)).cast("long").alias("pairs"),
+                     F.count(F.when(d > block_size, 1)).alias("hubs")).first()
+
+
+def rows_per_task_partitions(spark, rows: int) -> int:
+    """Partitions for a step producing ``rows`` rows: at least the shuffle default, and
+    enough that no task produces much more than :data:`PAIRS_PER_TASK` rows."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, -(-rows // PAIRS_PER_TASK))
+
+
+_join_partitions = rows_per_task_partitions
+
+# Rows of one group that one task takes before the group is split over several tasks.
+GROUP_BLOCK_ROWS = 200_000
+
+
+def spread_by_group(df: DataFrame, group_cols: Sequence[str], spread_col: str, partitions: int,
+                    block_rows: int = GROUP_BLOCK_ROWS) -> DataFrame:
+    """Hash-partition ``df`` by its group, so per-group partial aggregation is complete
+    within a task, except that a group with more than ``block_rows`` rows is split into
+    ``ceil(n / block_rows)`` parts by a hash of ``spread_col``.
+
+    With no oversized group the result is partitioned by ``group_cols`` alone, which later
+    aggregations on those columns reuse without another shuffle.
+    """
+    g = list(group_cols)
+    sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    big = (sizes.filter(F.col("_n") > block_rows)
+           .select(*g, F.ceil(F.col("_n") / F.lit(block_rows)).cast("long").alias("_nb")))
+    n_big = big.count()
+    if n_big == 0:
+        return df.repartition(partitions, *g)
+    big = F.broadcast(big) if n_big <= HUB_BROADCAST_LIMIT else big
+    part = F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(F.col(spread_col)), F.col("_nb")))
+    split = df.join(big, on=g, how="left").withColumn("_part", part)
+    return split.repartition(partitions, *g, "_part").drop("_nb", "_part")
 
 
 def pairs_within_groups(members: DataFrame, group_cols: Sequence[str], order: Column | str,
@@ -53,16 +87,25 @@ def pairs_within_groups(members: DataFrame, group_cols: Sequence[str], order: Co
     for c in g:
         m = m.filter(F.col(c).isNotNull())
 
-    hubs = _hub_buckets(m, g, block_size)
-    if hubs is None:
+    sizes = m.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    stats = _pair_stats(sizes, "_n", block_size)
+    if stats["hubs"] == 0:
         m = m.withColumn("_nb", F.lit(1))
     else:
+        hubs = (sizes.filter(F.col("_n") > block_size)
+                .select(*g, F.ceil(F.col("_n") / F.lit(block_size)).cast("int").alias("_nb")))
+        hubs = F.broadcast(hubs) if stats["hubs"] <= HUB_BROADCAST_LIMIT else hubs
         m = m.join(hubs, on=g, how="left").withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
-    return _blocked_self_join(m, g, carry)
+    return _blocked_self_join(m, g, carry, _join_partitions(members.sparkSession, stats["pairs"]))
+
 
+def _blocked_self_join(m: DataFrame, g: list[str], carry: list[str], partitions: int) -> DataFrame:
+    """Pairs of rows of ``m`` (columns ``g``, ``_o``, ``carry``, ``_nb``) by bucket pairs.
 
-def _blocked_self_join(m: DataFrame, g: list[str], carry: list[str]) -> DataFrame:
-    """Pairs of rows of ``m`` (columns ``g``, ``_o``, ``carry``, ``_nb``) by bucket pairs."""
+    Both sides are hash-partitioned on the join key into ``partitions`` parts, a numbered
+    repartition that AQE does not coalesce: the inputs are small next to the pairs they
+    produce, and coalescing them by input size would put the whole expansion in few tasks.
+    """
     m = m.withColumn("_s", F.when(F.col("_nb") == 1, F.lit(0)).otherwise(
         F.pmod(F.xxhash64(F.col("_o")), F.col("_nb").cast("long")).cast("int")))
     side_cols = ["_o", *carry]
@@ -73,7 +116,11 @@ def _blocked_self_join(m: DataFrame, g: list[str], carry: list[str]) -> DataFram
                      F.col("_s").alias("_s2"),
                      *[F.col(c).alias("_r" + c) for c in side_cols])
     keys = [*g, "_s1", "_s2"]
-    joined = left.join(right, on=keys, how="inner").filter(
+    left = left.repartition(partitions, *keys)
+    right = right.repartition(partitions, *keys)
+    # Both sides are copies of the members, so they are never broadcast: the planner's size
+    # estimate does not see the copies made by explode. A sort-merge join spills if needed.
+    joined = left.join(right.hint("merge"), on=keys, how="inner").filter(
         (F.col("_s1") < F.col("_s2")) | (F.col("_l_o") < F.col("_r_o")))
     left_first = F.col("_l_o") < F.col("_r_o")
     out = [F.col(c) for c in g]
@@ -93,14 +140,29 @@ def pairs_within_arrays(rows: DataFrame, array_col: str, key_cols: Sequence[str]
     """
     keys = list(key_cols)
     arr = F.col(array_col)
-    short = rows.filter(F.size(arr) <= block_size).select(*keys, arr.alias("_arr"))
+    # The output is up to block_size^2 / 2 rows per input row, so the input is spread over
+    # a fixed number of tasks first (a numbered repartition is never coalesced by AQE);
+    # otherwise a small input held in one split would expand in one task.
+    spark = rows.sparkSession
+    sized = rows.select(*keys, arr.alias("_arr"), F.size(arr).alias("_d"))
+    d = F.col("_d").cast("long")
+    pairs = d * (d - 1) / 2
+    stats = sized.agg(
+        F.coalesce(F.sum(F.when(d <= block_size, pairs)), F.lit(0)).cast("long").alias("short"),
+        F.coalesce(F.sum(F.when(d > block_size, pairs)), F.lit(0)).cast("long").alias("long"),
+        F.count(F.when(d > block_size, 1)).alias("n_long")).first()
+    short = (sized.filter(F.col("_d") <= block_size).select(*keys, "_arr")
+             .repartition(_join_partitions(spark, stats["short"]), *keys))
     in_place = (short.select(*keys, "_arr", F.posexplode("_arr").alias("_x", "a"))
                 .select(*keys, "a",
                         F.explode(F.slice("_arr", F.col("_x") + 2, F.size("_arr"))).alias("b")))
     # Long arrays: every one is oversized, so its bucket count follows from its length.
-    long_members = (rows.filter(F.size(arr) > block_size)
-                    .select(*keys, F.ceil(F.size(arr) / F.lit(block_size)).cast("int").alias("_nb"),
-                            F.posexplode(arr).alias("_o", "_e")))
-    spread = _blocked_self_join(long_members, keys, ["_e"])
+    if stats["n_long"] == 0:
+        return in_place
+    long_members = (sized.filter(F.col("_d") > block_size)
+                    .select(*keys, F.ceil(F.col("_d") / F.lit(block_size)).cast("int").alias("_nb"),
+                            F.posexplode("_arr").alias("_o", "_e")))
+    spread = _blocked_self_join(long_members, keys, ["_e"],
+                                _join_partitions(spark, stats["long"]))
     spread = spread.select(*keys, F.col("a__e").alias("a"), F.col("b__e").alias("b"))
     return in_place.unionByName(spread)
