@@ -73,13 +73,15 @@ def spread_by_group(df: DataFrame, group_cols: Sequence[str], spread_col: str, p
 
 
 def pairs_within_groups(members: DataFrame, group_cols: Sequence[str], order: Column | str,
-                        carry: Sequence[str] = (), block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                        carry: Sequence[str] = (), block_size: int | None = None) -> DataFrame:
     """Every unordered pair of rows of ``members`` that share ``group_cols``.
 
     ``order`` must be distinct within a group; of each pair, the row with the smaller
     ``order`` becomes ``a_<col>`` and the other ``b_<col>`` for each ``carry`` column.
     Output columns: ``group_cols``, ``a_*``, ``b_*``. Rows with a NULL group key are skipped.
+    ``block_size`` defaults to :data:`DEFAULT_BLOCK_SIZE`.
     """
+    block_size = block_size or DEFAULT_BLOCK_SIZE
     g = list(group_cols)
     carry = list(carry)
     order_col = F.col(order) if isinstance(order, str) else order
@@ -131,13 +133,14 @@ def _blocked_self_join(m: DataFrame, g: list[str], carry: list[str], partitions:
 
 
 def pairs_within_arrays(rows: DataFrame, array_col: str, key_cols: Sequence[str],
-                        block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                        block_size: int | None = None) -> DataFrame:
     """For each row, every pair of elements at positions x < y of ``array_col``.
 
     Returns ``key_cols``, ``a`` (element at x) and ``b`` (element at y); a row with d elements
     gives d(d-1)/2 rows. ``key_cols`` must identify the row. Arrays of at most ``block_size``
     elements are expanded in place; longer ones through :func:`pairs_within_groups`.
     """
+    block_size = block_size or DEFAULT_BLOCK_SIZE
     keys = list(key_cols)
     arr = F.col(array_col)
     # The output is up to block_size^2 / 2 rows per input row, so the input is spread over
