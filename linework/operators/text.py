@@ -145,3 +145,17 @@ def word_cooccurrence(lines: DataFrame, key: str = "line_id", text: Column | str
     pairs = pairs_within_arrays(sets, "_w", [key])
     return (pairs.groupBy(F.col("a").alias("word_a"), F.col("b").alias("word_b"))
             .agg(F.count(F.lit(1)).alias("n_lines")))
+
+
+def word_bigrams(lines: DataFrame, text: Column | str = "line") -> DataFrame:
+    """Occurrences of each pair of adjacent tokens within a line: ``first``, ``second``, ``n``.
+
+    Pairs are built per line with array expressions (no join); lines with fewer than two
+    tokens give none. Counts are summed with a map-side partial step.
+    """
+    t = token_array(_text(text))
+    n1 = F.greatest(F.size(t) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(t, F.lit(1), n1), F.slice(t, F.lit(2), n1),
+                       lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    return (lines.select(F.explode(pairs).alias("_p")).select("_p.first", "_p.second")
+            .groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph queries, over the raw tables as views."""
+"""Expected-result SQL (DuckDB dialect) for the graph queries, over the raw tables as views."""
 
 _STRIP = "CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
 

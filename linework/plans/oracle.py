@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result SQL can state exactly.
+"""Expected-result SQL for the queries whose result SQL can state exactly.
 
 The SQL (DuckDB dialect, over the raw tables registered as views under their own names) lives
 beside each family's queries in ``text_sql``, ``graph_sql`` and ``matrix_sql``; this module
@@ -14,7 +14,7 @@ from linework.plans import text_sql as t
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to reference SQL."""
+    """Query name to expected-result SQL."""
     return {
         "word_count": t.WORD_COUNT_SQL,
         "tokenize": t.TOKENIZE_SQL,
@@ -35,6 +35,7 @@ def oracle_queries() -> dict[str, str]:
         "streaming_word_count": t.WORD_COUNT_SQL,
         "incremental_word_count_merge": t.WORD_COUNT_SQL,
         "streaming_hourly_word_count": t.HOURLY_WORD_COUNT_SQL,
+        "word_bigrams": t.WORD_BIGRAMS_SQL,
         "parse_friend_lists": g.PARSE_FRIEND_LISTS_SQL,
         "parse_follower_lists": g.PARSE_FOLLOWER_LISTS_SQL,
         "friend_edges": g.FRIEND_EDGES_SQL,

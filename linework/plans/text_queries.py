@@ -142,3 +142,8 @@ def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFr
     lines = _corpus(spark, tables_dir).withColumn("batch_id", F.unix_date(day_of("arrived_at")))
     merge_word_count_batches(lines, table)
     return current_word_counts(spark, table)
+
+
+def word_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of adjacent token pairs within corpus lines."""
+    return text.word_bigrams(_corpus(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text queries, over the raw tables as views."""
+"""Expected-result SQL (DuckDB dialect) for the text queries, over the raw tables as views."""
 
 # Tokens: maximal runs of characters other than space, TAB, LF, CR and form feed.
 _TOKENS = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
@@ -130,3 +130,10 @@ SELECT date_trunc('hour', timezone('UTC', written_at)) AS window_start, word,
 FROM (SELECT written_at, unnest({_TOKENS}) AS word FROM corpus_lines)
 GROUP BY 1, 2
 """
+
+WORD_BIGRAMS_SQL = f"""
+SELECT t[k] AS first, t[k + 1] AS second, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT t, unnest(range(1, len(t))) AS k
+      FROM (SELECT {_TOKENS} AS t FROM corpus_lines WHERE line IS NOT NULL))
+GROUP BY 1, 2
+"""

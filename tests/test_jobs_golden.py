@@ -109,3 +109,33 @@ def test_quarantine_is_written(spark, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "out_quarantine")).collect()
     assert [(r.reason, r.line) for r in rejected] == [("no_colon", "no colon here")]
     assert read_output(tmp_path / "out") == ["B\tA,"]
+
+
+def test_named_readers_and_writers_round_trip(spark, tmp_path):
+    from linework.sources import formats
+
+    src = write_files(tmp_path / "m", {"a/m.txt": MATRIX_A[:2], "b/m.txt": MATRIX_A[2:]})
+    cells = formats.read_matrix(spark, src).valid.select("i", "j", "v")
+    formats.write_matrix(cells, str(tmp_path / "out"))
+    assert read_output(tmp_path / "out") == MATRIX_A
+    friends = formats.read_friend_lists(spark, write_files(tmp_path / "f", {"f.txt": ["A:B,C", "B:C"]}))
+    from linework.operators.graph import collect_followers, common_friends, friend_edges
+
+    edges = friend_edges(friends.valid)
+    formats.write_follower_lists(collect_followers(edges), str(tmp_path / "fl"))
+    assert read_output(tmp_path / "fl") == ["B\tA,", "C\tA,B,"]
+    back = formats.read_follower_lists(spark, str(tmp_path / "fl")).valid
+    assert sorted((r.friend, r.persons) for r in back.collect()) == [("B", ["A"]), ("C", ["A", "B"])]
+    formats.write_common_friends(common_friends(edges), str(tmp_path / "cf"))
+    assert read_output(tmp_path / "cf") == ["A-B\tC "]
+
+
+def test_read_lines_scans_nested_folders_and_strips_one_cr(spark, tmp_path):
+    from linework.sources import read_lines
+
+    (tmp_path / "in" / "deep" / "er").mkdir(parents=True)
+    (tmp_path / "in" / "top.txt").write_bytes(b"a b\r\n\r\n  \n")
+    (tmp_path / "in" / "deep" / "er" / "x.log").write_bytes(b"one\rtwo\r\r\nlast")
+    got = sorted((r.path.rsplit("/", 1)[-1], r.line) for r in read_lines(spark, str(tmp_path / "in")).collect())
+    assert got == [("top.txt", ""), ("top.txt", "  "), ("top.txt", "a b"),
+                   ("x.log", "last"), ("x.log", "one\rtwo\r")]

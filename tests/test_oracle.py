@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the SQL's rows, on the small and the odd tables."""
+"""Every query that has expected-result SQL gives the SQL's rows, on the small and the odd tables."""
 
 import pytest
 

@@ -104,3 +104,16 @@ def test_tokens_match_python_split(spark):
     want = Counter(w for t in texts for w in t.replace("\t", " ").replace("\r", " ")
                    .replace("\f", " ").split(" ") if w)
     assert {r.word: r.n for r in text.word_count(df).collect()} == dict(want)
+
+
+def test_bigrams_match_python(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcA,") for _ in range(rng.randint(0, 8))) for _ in range(50)]
+    texts += [None, "", "  one  "]
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    want = Counter()
+    for t in texts:
+        toks = (t or "").split()
+        want.update(zip(toks, toks[1:]))
+    got = {(r.first, r.second): r.n for r in text.word_bigrams(df).collect()}
+    assert got == dict(want)
