@@ -117,3 +117,24 @@ def test_bigrams_match_python(spark):
         want.update(zip(toks, toks[1:]))
     got = {(r.first, r.second): r.n for r in text.word_bigrams(df).collect()}
     assert got == dict(want)
+
+
+def test_normalized_counts_match_python_unicode_rules(spark, data_dir):
+    import re
+    import unicodedata
+
+    tables = f"{data_dir}/odd"
+    raw = spark.read.parquet(f"{tables}/corpus_lines.parquet").select("line").collect()
+    want = Counter()
+    for (line,) in raw:
+        for tok in re.findall(r"[^ \t\n\r\f]+", line or ""):
+            w = unicodedata.normalize("NFC", tok).lower()
+            i, j = 0, len(w)
+            while i < j and unicodedata.category(w[i]).startswith("P"):
+                i += 1
+            while j > i and unicodedata.category(w[j - 1]).startswith("P"):
+                j -= 1
+            if w[i:j]:
+                want[w[i:j]] += 1
+    got = {r.word: r.n for r in text_queries.normalized_word_count(spark, tables).collect()}
+    assert got == dict(want)
