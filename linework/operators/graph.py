@@ -118,9 +118,10 @@ def friend_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     top-k is a window whose row limit Spark applies map side before the shuffle.
     """
     counts = common_friend_counts(edges)
-    both = (counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n")
-            .unionByName(counts.select(F.col("person_b").alias("person"),
-                                       F.col("person_a").alias("candidate"), "n")))
+    both = counts.select(F.explode(F.array(
+        F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n"),
+        F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "n"))
+    ).alias("_c")).select("_c.*")
     listed = edges.select("person", F.col("friend").alias("candidate")).distinct()
     fresh = both.join(listed, on=["person", "candidate"], how="left_anti")
     rank = F.row_number().over(Window.partitionBy("person")

@@ -130,5 +130,7 @@ def cross_product(a: DataFrame) -> DataFrame:
     pairs = pairs_within_groups(s, ["i"], "j", carry=["j", "s"])
     off = (pairs.groupBy(F.col("a_j").alias("j"), F.col("b_j").alias("l"))
            .agg(F.sum(F.col("a_s") * F.col("b_s")).alias("v")))
-    mirrored = off.select(F.col("l").alias("j"), F.col("j").alias("l"), "v")
-    return diagonal.unionByName(off).unionByName(mirrored)
+    # Both orientations of each summed pair, from one expansion.
+    both = off.select(F.explode(F.array(F.struct("j", "l", "v"), F.struct(
+        F.col("l").alias("j"), F.col("j").alias("l"), "v"))).alias("_c")).select("_c.*")
+    return diagonal.unionByName(both)
