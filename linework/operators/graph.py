@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.latest import latest_per_key
 from linework.operators.pairs import pairs_within_arrays, pairs_within_groups
 
 
@@ -147,5 +148,4 @@ def mutual_friendships(edges: DataFrame) -> DataFrame:
 def latest_lists(lists: DataFrame, key: str = "person",
                  order: tuple[str, ...] = ("arrived_at", "line_id")) -> DataFrame:
     """One row per ``key``: the list of its latest line (ties by the larger line id)."""
-    latest = F.max_by(F.struct(*lists.columns), F.struct(*order))
-    return lists.groupBy(key).agg(latest.alias("_r")).select("_r.*")
+    return latest_per_key(lists, [key], list(order))

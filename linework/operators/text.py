@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linework.functions.text import day_of, token_array, token_count
+from linework.operators.latest import latest_per_key
 from linework.operators.pairs import pairs_within_arrays
 
 # Unicode general category P (punctuation), stripped from both ends of normalized words.
@@ -126,12 +127,8 @@ def normalized_word_count(lines: DataFrame, text: Column | str = "line") -> Data
 
 def latest_deliveries(lines: DataFrame, key: tuple[str, ...] = ("path", "line_no"),
                       order: tuple[str, ...] = ("arrived_at", "line_id")) -> DataFrame:
-    """Keep one row per ``key``: the latest by ``order`` (ties by the later columns).
-
-    One aggregation with a map-side partial step per key; no window over whole files.
-    """
-    latest = F.max_by(F.struct(*lines.columns), F.struct(*order))
-    return lines.groupBy(*key).agg(latest.alias("_r")).select("_r.*")
+    """Keep one row per ``key``: the latest by ``order`` (ties by the later columns)."""
+    return latest_per_key(lines, list(key), list(order))
 
 
 def word_cooccurrence(lines: DataFrame, key: str = "line_id", text: Column | str = "line") -> DataFrame:
