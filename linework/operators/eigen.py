@@ -23,6 +23,9 @@ from linework.session import scratch_root
 
 DEFAULT_TOL = 1e-10
 DEFAULT_MAX_STEPS = 600
+# Vectors with at most this many entries are broadcast to the matrix's tasks in each product,
+# so the matrix itself is never shuffled; longer vectors are joined with a shuffle.
+VECTOR_BROADCAST_LIMIT = 5_000_000
 
 
 def _lit_array(values) -> F.Column:
@@ -74,12 +77,16 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
         return spark.createDataFrame([], "j string, x double, lambda double")
     basis = start.select("j", F.array(F.col("x") / norm0).alias("q")).checkpoint(eager=True)
     n = basis.count()
+
+    def side(vector: DataFrame) -> DataFrame:
+        return F.broadcast(vector) if n <= VECTOR_BROADCAST_LIMIT else vector
+
     alphas: list[float] = []
     betas: list[float] = []
     theta, y = 0.0, np.array([1.0])
     for k in range(min(max_steps, n)):
         newest = basis.select("j", F.element_at("q", -1).alias("x"))
-        gq = (mat.join(newest.withColumnRenamed("j", "l"), "l")
+        gq = (mat.join(side(newest.withColumnRenamed("j", "l")), "l")
               .groupBy("j").agg(F.sum(F.col("v") * F.col("x")).alias("w")))
         w = basis.join(gq, "j", "left").select(
             "j", "q", F.coalesce(F.col("w"), F.lit(0.0)).alias("w")).checkpoint(eager=True)
@@ -105,7 +112,7 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
     sign = -1.0 if lead is not None and lead < 0 else 1.0
     norm = vec.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0]
     unit = vec.select("j", (F.col("x") * sign / norm).alias("x")).checkpoint(eager=True)
-    gx = (mat.join(unit.withColumnRenamed("j", "l").withColumnRenamed("x", "xl"), "l")
+    gx = (mat.join(side(unit.withColumnRenamed("j", "l").withColumnRenamed("x", "xl")), "l")
           .groupBy("j").agg(F.sum(F.col("v") * F.col("xl")).alias("gx")))
     rayleigh = unit.join(gx, "j").agg(F.sum(F.col("x") * F.col("gx"))).first()[0]
     return unit.select("j", "x", F.lit(float(rayleigh)).alias("lambda"))

@@ -3,7 +3,8 @@
 The SQL (DuckDB dialect, over the raw tables registered as views under their own names) lives
 beside each family's queries in ``text_sql``, ``graph_sql`` and ``matrix_sql``; this module
 maps query names to it. Streaming and incremental queries end in the same tables as their
-batch counterparts, so they share that SQL.
+batch counterparts, and the ``read_*``/``write_*`` names are the format readers and writers
+run over the tables, so they share that SQL.
 """
 
 from __future__ import annotations
@@ -77,4 +78,11 @@ def oracle_queries() -> dict[str, str]:
         "transpose_matrix_job": m.TRANSPOSE_MATRIX_JOB_SQL,
         "multiply_transposed_job": m.MATRIX_PRODUCT_JOB_SQL,
         "matrix_product_job": m.MATRIX_PRODUCT_JOB_SQL,
+        "read_friend_lists": g.PARSE_FRIEND_LISTS_SQL,
+        "read_follower_lists": g.PARSE_FOLLOWER_LISTS_SQL,
+        "read_matrix": m.PARSE_MATRIX_ROWS_SQL,
+        "write_word_counts": t.EXPORT_WORD_COUNTS_SQL,
+        "write_follower_lists": g.EXPORT_FOLLOWER_LISTS_SQL,
+        "write_common_friends": g.EXPORT_COMMON_FRIENDS_SQL,
+        "write_matrix": m.EXPORT_MATRIX_ROWS_SQL,
     }
