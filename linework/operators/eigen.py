@@ -23,9 +23,6 @@ from linework.session import scratch_root
 
 DEFAULT_TOL = 1e-10
 DEFAULT_MAX_STEPS = 600
-# Vectors with at most this many entries are broadcast to the matrix's tasks in each product,
-# so the matrix itself is never shuffled; longer vectors are joined with a shuffle.
-VECTOR_BROADCAST_LIMIT = 5_000_000
 
 
 def _lit_array(values) -> F.Column:
@@ -38,13 +35,10 @@ def _dot(arr, coef) -> F.Column:
 
 
 def _column_sums(df: DataFrame, arr: str, size: int) -> np.ndarray:
-    """Sum of each array position over all rows (the arrays have ``size`` entries)."""
-    rows = (df.select(F.posexplode(arr).alias("k", "e")).groupBy("k")
-            .agg(F.sum("e").alias("s")).collect())
-    out = np.zeros(size)
-    for r in rows:
-        out[r["k"]] = r["s"]
-    return out
+    """Sum of each array position over all rows (the arrays have ``size`` entries), as one
+    global aggregation with a map-side partial step and no shuffle of the rows."""
+    row = df.agg(*[F.sum(F.col(arr)[k]) for k in range(size)]).first()
+    return np.array([0.0 if x is None else float(x) for x in row])
 
 
 def _top_ritz(alphas: list[float], betas: list[float]) -> tuple[float, np.ndarray, float]:
@@ -69,7 +63,11 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
     """
     spark = g.sparkSession
     scratch_root(spark)
-    mat = g.select("j", "l", F.col("v").cast("double").alias("v")).checkpoint(eager=True)
+    # The matrix is hash-partitioned on its column label once and kept so (a checkpoint keeps
+    # the partitioning); each product then moves only the vector to the matrix's partitions.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mat = (g.select("j", "l", F.col("v").cast("double").alias("v"))
+           .repartition(parts, "l").checkpoint(eager=True))
     seed = (F.pmod(F.xxhash64("j"), F.lit(1000)) + 1).cast("double") / 1000.0
     start = mat.select("j").distinct().select("j", seed.alias("x"))
     norm0 = start.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0]
@@ -79,7 +77,7 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
     n = basis.count()
 
     def side(vector: DataFrame) -> DataFrame:
-        return F.broadcast(vector) if n <= VECTOR_BROADCAST_LIMIT else vector
+        return vector.repartition(parts, "l")
 
     alphas: list[float] = []
     betas: list[float] = []
@@ -93,9 +91,10 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
         size = k + 1
         c1 = _column_sums(w.select(F.transform("q", lambda e: e * F.col("w")).alias("p")), "p", size)
         w1 = F.col("w") - _dot(F.col("q"), _lit_array(c1))
-        stats = w.select(F.transform("q", lambda e: e * w1).alias("p"), (w1 * w1).alias("ss"))
-        c2 = _column_sums(stats, "p", size)
-        ss = stats.agg(F.sum("ss")).first()[0] or 0.0
+        # The second pass's coefficients and the squared norm, in one job.
+        stats = w.select(F.concat(F.transform("q", lambda e: e * w1), F.array(w1 * w1)).alias("p"))
+        sums = _column_sums(stats, "p", size + 1)
+        c2, ss = sums[:size], sums[size]
         alphas.append(float(c1[k] + c2[k]))
         beta = float(np.sqrt(max(ss - float(np.dot(c2, c2)), 0.0)))
         theta, y, second = _top_ritz(alphas, betas)
@@ -105,7 +104,8 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
             break
         betas.append(beta)
         w2 = (w1 - _dot(F.col("q"), _lit_array(c2))) / beta
-        basis = w.select("j", F.concat("q", F.array(w2)).alias("q")).checkpoint(eager=True)
+        # A projection of the checkpointed table: the lineage stays one step deep.
+        basis = w.select("j", F.concat("q", F.array(w2)).alias("q"))
     x = _dot(F.col("q"), _lit_array(y))
     vec = basis.select("j", x.alias("x")).checkpoint(eager=True)
     lead = vec.agg(F.max_by("x", F.abs("x"))).first()[0]
