@@ -73,10 +73,12 @@ def summary(m: DataFrame, name: str) -> DataFrame:
 def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     """The product C = A x B: ``C[i, j] = sum_k A[i, k] * B[k, j]``.
 
-    Repeated cells all contribute; cells with a NULL label or value are skipped. The right factor is first summed per ``(k, j)``; it is
-    broadcast when its size is within :data:`BROADCAST_CELLS_LIMIT`, otherwise both sides
-    are shuffled on ``k`` (AQE splits a skewed ``k``). Terms are summed per ``(i, j)`` with
-    a map-side partial step.
+    Repeated cells all contribute; cells with a NULL label or value are skipped. The right
+    factor is first summed per ``(k, j)`` and broadcast when it has at most
+    :data:`BROADCAST_CELLS_LIMIT` cells (otherwise the join shuffles both sides on ``k``).
+    The left cells are hash-partitioned by row label into enough tasks for the exact number
+    of terms the join makes (a very long row is split by column label), so each row's terms
+    are summed per ``(i, j)`` inside its task before anything is shuffled.
 
     ``dense=False`` returns only cells with at least one matching term (a cell whose terms
     sum to 0 stays). ``dense=True`` returns every row label of A times every column label of
@@ -88,14 +90,17 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     b = _complete(b)
     right = b.groupBy(F.col("i").alias("k"), "j").agg(F.sum(_v()).alias("y"))
     stats = right.agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("j").alias("cols")).first()
-    r = F.broadcast(right) if stats["cells"] <= BROADCAST_CELLS_LIMIT else right
-    # Spread the left rows over enough tasks for the exact number of terms the join
-    # produces; a row keeps to one task (its terms then sum up before any shuffle) unless it
-    # is very long, in which case it is split by column label.
-    terms = (left.groupBy("k").agg(F.count(F.lit(1)).alias("_nl"))
-             .join(right.groupBy("k").agg(F.count(F.lit(1)).alias("_nr")), "k")
-             .agg(F.sum(F.col("_nl") * F.col("_nr"))).first()[0] or 0)
-    left = spread_by_group(left, ["i"], "k", rows_per_task_partitions(a.sparkSession, terms))
+    if stats["cells"] <= BROADCAST_CELLS_LIMIT:
+        r = F.broadcast(right)
+        # Spread the left rows over enough tasks for the exact number of terms the join
+        # produces; a row keeps to one task (its terms then sum up before any shuffle) unless
+        # it is very long, in which case it is split by column label.
+        terms = (left.groupBy("k").agg(F.count(F.lit(1)).alias("_nl"))
+                 .join(right.groupBy("k").agg(F.count(F.lit(1)).alias("_nr")), "k")
+                 .agg(F.sum(F.col("_nl") * F.col("_nr"))).first()[0] or 0)
+        left = spread_by_group(left, ["i"], "k", rows_per_task_partitions(a.sparkSession, terms))
+    else:
+        r = right
     term = F.col("x") * F.col("y")
     if not dense:
         return left.join(r, "k").groupBy("i", "j").agg(F.sum(term).alias("v"))

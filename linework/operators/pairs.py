@@ -11,8 +11,13 @@ key holds more than about ``block_size`` members a side and every task's output
 by about ``block_size`` squared rows. Each member is copied nb + 1 times, far fewer rows than
 the output itself. Small groups (one bucket) go through the same join with key (group, 0, 0).
 
-:func:`pairs_within_arrays` expands arrays held in one row: short arrays in place (no
-shuffle), long ones by exploding them into members and using the blocked join.
+:func:`pairs_within_arrays` expands arrays held in one row: short arrays in place, long
+ones by exploding them into members and using the blocked join.
+
+Before expanding, a sizing pass computes the exact number of pairs from the group sizes, and
+the expansion is hash-partitioned into enough tasks for that many rows (a numbered
+repartition, which AQE does not coalesce): the inputs are small next to their output, and
+partitioning by input size would leave the whole expansion to a few tasks.
 """
 
 from __future__ import annotations
@@ -43,21 +48,21 @@ def rows_per_task_partitions(spark, rows: int) -> int:
     return max(base, -(-rows // PAIRS_PER_TASK))
 
 
-_join_partitions = rows_per_task_partitions
-
 # Rows of one group that one task takes before the group is split over several tasks.
 GROUP_BLOCK_ROWS = 200_000
 
 
 def spread_by_group(df: DataFrame, group_cols: Sequence[str], spread_col: str, partitions: int,
-                    block_rows: int = GROUP_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int | None = None) -> DataFrame:
     """Hash-partition ``df`` by its group, so per-group partial aggregation is complete
     within a task, except that a group with more than ``block_rows`` rows is split into
     ``ceil(n / block_rows)`` parts by a hash of ``spread_col``.
 
     With no oversized group the result is partitioned by ``group_cols`` alone, which later
-    aggregations on those columns reuse without another shuffle.
+    aggregations on those columns reuse without another shuffle. ``block_rows`` defaults to
+    :data:`GROUP_BLOCK_ROWS`.
     """
+    block_rows = block_rows or GROUP_BLOCK_ROWS
     g = list(group_cols)
     sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
     big = (sizes.filter(F.col("_n") > block_rows)
@@ -98,7 +103,8 @@ def pairs_within_groups(members: DataFrame, group_cols: Sequence[str], order: Co
                 .select(*g, F.ceil(F.col("_n") / F.lit(block_size)).cast("int").alias("_nb")))
         hubs = F.broadcast(hubs) if stats["hubs"] <= HUB_BROADCAST_LIMIT else hubs
         m = m.join(hubs, on=g, how="left").withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
-    return _blocked_self_join(m, g, carry, _join_partitions(members.sparkSession, stats["pairs"]))
+    partitions = rows_per_task_partitions(members.sparkSession, stats["pairs"])
+    return _blocked_self_join(m, g, carry, partitions)
 
 
 def _blocked_self_join(m: DataFrame, g: list[str], carry: list[str], partitions: int) -> DataFrame:
@@ -155,7 +161,7 @@ def pairs_within_arrays(rows: DataFrame, array_col: str, key_cols: Sequence[str]
         F.coalesce(F.sum(F.when(d > block_size, pairs)), F.lit(0)).cast("long").alias("long"),
         F.count(F.when(d > block_size, 1)).alias("n_long")).first()
     short = (sized.filter(F.col("_d") <= block_size).select(*keys, "_arr")
-             .repartition(_join_partitions(spark, stats["short"]), *keys))
+             .repartition(rows_per_task_partitions(spark, stats["short"]), *keys))
     in_place = (short.select(*keys, "_arr", F.posexplode("_arr").alias("_x", "a"))
                 .select(*keys, "a",
                         F.explode(F.slice("_arr", F.col("_x") + 2, F.size("_arr"))).alias("b")))
@@ -166,6 +172,6 @@ def pairs_within_arrays(rows: DataFrame, array_col: str, key_cols: Sequence[str]
                     .select(*keys, F.ceil(F.col("_d") / F.lit(block_size)).cast("int").alias("_nb"),
                             F.posexplode("_arr").alias("_o", "_e")))
     spread = _blocked_self_join(long_members, keys, ["_e"],
-                                _join_partitions(spark, stats["long"]))
+                                rows_per_task_partitions(spark, stats["long"]))
     spread = spread.select(*keys, F.col("a__e").alias("a"), F.col("b__e").alias("b"))
     return in_place.unionByName(spread)

@@ -26,7 +26,8 @@ def _text(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tokenize(lines: DataFrame, text: Column | str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def tokenize(lines: DataFrame, text: Column | str = "line",
+             keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per token: the ``keep`` columns, ``pos`` (1-based in its line) and ``word``.
 
     Tokens keep case, punctuation and Unicode form; NULL, empty and separator-only text

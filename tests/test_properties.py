@@ -175,3 +175,38 @@ def test_lanczos_matches_numpy(spark, gap):
     top = v[:, -1] * np.sign(v[np.argmax(np.abs(v[:, -1])), -1])
     assert max(abs(got[str(j)][0] - top[j]) for j in range(n)) < 1e-6
     assert abs(got["0"][1] - w[-1]) <= 1e-6 * abs(w[-1])
+
+
+def test_fallback_paths_give_the_same_results(spark, monkeypatch):
+    """Force the shuffle joins used beyond each broadcast limit, and the split of long rows."""
+    from linework.operators import latest
+
+    monkeypatch.setattr(matrix, "BROADCAST_CELLS_LIMIT", 0)
+    monkeypatch.setattr(pairs, "HUB_BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(pairs, "DEFAULT_BLOCK_SIZE", 3)
+    monkeypatch.setattr(pairs, "GROUP_BLOCK_ROWS", 2)
+    monkeypatch.setattr(latest, "REPEATED_KEYS_BROADCAST_LIMIT", 0)
+    rng = random.Random(12)
+    a, b = random_cells(rng, 6, 5, 30), random_cells(rng, 5, 4, 20)
+    da = spark.createDataFrame(a, "i string, j string, v long")
+    db = spark.createDataFrame(b, "i string, j string, v long")
+    expect = dense(a, 6, 5) @ dense(b, 5, 4)
+    rows_a, cols_b = {i for i, _, _ in a}, {j for _, j, _ in b}
+    got = {(r.i, r.j): r.v for r in matrix.multiply(da, db).collect()}
+    assert got == {(i, j): int(expect[int(i), int(j)]) for i in rows_a for j in cols_b}
+    monkeypatch.setattr(matrix, "BROADCAST_CELLS_LIMIT", 10**9)
+    assert {(r.i, r.j): r.v for r in matrix.multiply(da, db).collect()} == got
+    lines = random_friend_lines(rng)
+    followers = defaultdict(list)
+    for person, friend in brute_edges(lines):
+        followers[friend].append(person)
+    want = Counter()
+    for friend, persons in followers.items():
+        for x, y in itertools.combinations(sorted(persons), 2):
+            want[(x, y, friend)] += 1
+    got_pairs = Counter(tuple(r) for r in graph.edge_pairs(friend_frame(spark, lines)).collect())
+    assert got_pairs == want
+    rows = [(1, "a", 1), (2, "a", 2), (3, "b", 5), (4, "c", 1), (5, "c", 1)]
+    df = spark.createDataFrame(rows, "id long, k string, t long")
+    kept = sorted(tuple(r) for r in latest.latest_per_key(df, ["k"], ["t", "id"]).collect())
+    assert kept == [(2, "a", 2), (3, "b", 5), (5, "c", 1)]
