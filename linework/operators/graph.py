@@ -43,7 +43,7 @@ def top_followed(counts: DataFrame, k: int = 100) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.desc("n_edges"), F.asc("friend")))
     n = F.col("n_edges")
     return top.select(rank.alias("rank"), "friend", "n_edges", "n_followers",
-                      (n * (n - 1) / 2).cast("long").alias("n_pairs"))
+                      F.shiftright(n * (n - 1), 1).cast("long").alias("n_pairs"))
 
 
 def follower_pairs(followers: DataFrame, key: str = "line_id") -> DataFrame:

@@ -37,7 +37,8 @@ PAIRS_PER_TASK = 4_000_000
 def _pair_stats(sizes: DataFrame, n: str, block_size: int):
     """Exact number of pairs and number of oversized groups, from per-group sizes."""
     d = F.col(n).cast("long")
-    return sizes.agg(F.coalesce(F.sum(d * (d - 1) / 2), F.lit(0)).cast("long").alias("pairs"),
+    pairs = F.coalesce(F.sum(F.shiftright(d * (d - 1), 1)), F.lit(0)).cast("long")
+    return sizes.agg(pairs.alias("pairs"),
                      F.count(F.when(d > block_size, 1)).alias("hubs")).first()
 
 
@@ -155,7 +156,7 @@ def pairs_within_arrays(rows: DataFrame, array_col: str, key_cols: Sequence[str]
     spark = rows.sparkSession
     sized = rows.select(*keys, arr.alias("_arr"), F.size(arr).alias("_d"))
     d = F.col("_d").cast("long")
-    pairs = d * (d - 1) / 2
+    pairs = F.shiftright(d * (d - 1), 1)
     stats = sized.agg(
         F.coalesce(F.sum(F.when(d <= block_size, pairs)), F.lit(0)).cast("long").alias("short"),
         F.coalesce(F.sum(F.when(d > block_size, pairs)), F.lit(0)).cast("long").alias("long"),

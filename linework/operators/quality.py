@@ -73,7 +73,8 @@ def pair_row_totals(edges: DataFrame, follower_lists: DataFrame) -> DataFrame:
     """Exact pair rows the two pairing steps will produce, and the largest group, per input."""
     def totals(d: DataFrame, name: str) -> DataFrame:
         n = F.col("d")
-        return d.agg(F.coalesce(F.sum(n * (n - 1) / 2), F.lit(0)).cast("long").alias("n_pairs"),
+        pairs = F.coalesce(F.sum(F.shiftright(n * (n - 1), 1)), F.lit(0)).cast("long")
+        return d.agg(pairs.alias("n_pairs"),
                      F.coalesce(F.max(n), F.lit(0)).cast("long").alias("max_d")).select(
             F.lit(name).alias("table_name"), "n_pairs", "max_d")
 
