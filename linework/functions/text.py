@@ -23,8 +23,10 @@ def token_array(text: Column | str) -> Column:
 
 
 def token_count(text: Column | str) -> Column:
-    """Number of tokens of a text, 0 for NULL or blank text."""
-    return F.coalesce(F.size(token_array(text)), F.lit(0)).cast("long")
+    """Number of tokens of a text, 0 for NULL or blank text (whatever ``size`` of NULL gives
+    under the session's ANSI setting)."""
+    c = _col(text)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(token_array(c))).cast("long")
 
 
 def strip_trailing_cr(line: Column | str) -> Column:
