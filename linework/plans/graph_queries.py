@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions.text import day_of
 from linework.operators import approx, graph, quality
 from linework.operators.format import common_friend_lines, follower_lines
 from linework.operators.similarity import similar_people
@@ -19,6 +20,7 @@ from linework.sources.lines import read_table
 from linework.sources.parse import parse_follower_lists as _parse_followers
 from linework.sources.parse import parse_friend_lists as _parse_friends
 from linework.sources.text_files import write_sorted_lines
+from linework.streaming import graph as sg
 
 
 def _friend_lists(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -182,20 +184,37 @@ def common_friends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_back(spark, out)
 
 
-def current_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Friend lists upserted in daily batches of arrival; each person's latest list."""
-    from linework.functions.text import day_of
-    from linework.streaming.graph import current_friend_lists as current
-    from linework.streaming.graph import merge_friend_list_batches
+def _weekly_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend-list lines with the UTC arrival week (days since 1970-01-01, divided by 7) as
+    their batch id."""
+    return read_table(spark, tables_dir, "friend_lists").withColumn(
+        "batch_id", F.floor(F.unix_date(day_of("arrived_at")) / 7).cast("long"))
+
 
+def current_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend lists upserted in weekly batches of arrival; each person's latest list."""
     table = fresh_path(spark, "friend_list_table")
-    lines = read_table(spark, tables_dir, "friend_lists").withColumn(
-        "batch_id", F.unix_date(day_of("arrived_at")))
-    merge_friend_list_batches(lines, table)
-    return current(spark, table)
+    sg.merge_friend_list_batches(_weekly_batches(spark, tables_dir), table)
+    return sg.current_friend_lists(spark, table)
 
 
 def current_common_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Common friends over each person's latest friend list only."""
-    lists = _friend_lists(spark, tables_dir, keep=("arrived_at",))
-    return graph.common_friends(graph.friend_edges(graph.latest_lists(lists)))
+    """Common friends over each person's latest friend list, kept up to date as lists are
+    replaced.
+
+    The lines of all arrival weeks but the last are upserted into a list table, and the pair
+    rows of those lists are computed and stored; then the last week is upserted, and only the
+    pair rows of friends named in an old or new version of a replaced list are recomputed.
+    """
+    lines = _weekly_batches(spark, tables_dir)
+    last = lines.agg(F.max("batch_id")).first()[0]
+    table = fresh_path(spark, "friend_list_table")
+    stored_lists, stored_rows = fresh_path(spark, "friend_lists_before"), fresh_path(spark, "pairs")
+    sg.merge_friend_list_batches(lines.filter(F.col("batch_id") < last), table)
+    sg.current_friend_lists(spark, table).write.parquet(stored_lists)
+    before = spark.read.parquet(stored_lists)
+    sg.pair_rows(graph.friend_edges(before)).write.parquet(stored_rows)
+    sg.merge_friend_list_batches(lines.filter(F.col("batch_id") == last), table)
+    rows = sg.refresh_pair_rows(before, sg.current_friend_lists(spark, table),
+                                spark.read.parquet(stored_rows))
+    return sg.common_friends_from_rows(rows)
