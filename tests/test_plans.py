@@ -37,3 +37,20 @@ def test_transpose_adds_no_shuffle(spark, data_dir):
 def test_top_k_per_person_is_limited_before_the_shuffle(spark, data_dir):
     p = plan(graph_queries.friend_recommendations(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in p
+
+
+def test_pair_expansions_use_a_keyed_sort_merge_join(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    for df in (graph_queries.common_friends(spark, tables),
+               text_queries.word_cooccurrence(spark, tables),
+               matrix_queries.cross_product(spark, tables),
+               graph_queries.similar_people_minhash(spark, tables)):
+        p = plan(df)
+        assert "SortMergeJoin" in p
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_dense_product_has_no_cartesian_join(spark, data_dir):
+    p = plan(matrix_queries.multiply(spark, f"{data_dir}/sf0.001"))
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    assert "BroadcastHashJoin" in p
