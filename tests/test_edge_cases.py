@@ -106,3 +106,23 @@ def test_transpose_of_opaque_values(spark):
     parsed = parse_matrix_rows(lines(spark, ["1\t1_1.5,2_x"]), value_type="string")
     got = sorted(tuple(r) for r in matrix.transpose(parsed.valid.select("i", "j", "v")).collect())
     assert got == [("1", "1", "1.5"), ("2", "1", "x")]
+
+
+def test_line_quality_reasons(spark):
+    from linework.operators.quality import line_quality_report
+
+    corpus = lines(spark, ["a b", "   ", None, "\r", "x"])
+    friends = lines(spark, ["A:B", "\r", "no colon", "C:"])
+    followers = lines(spark, ["f\tp,", "", "no tab"])
+    left = lines(spark, ["1\t1_2", "2 1_2", "3\t1_x", "\r", "4\t"])
+    right = lines(spark, ["1\t1_2,2_3"])
+    got = {(r.table_name, r.reason): r.n for r in
+           line_quality_report(corpus, friends, followers, left, right).collect()}
+    assert got == {
+        ("corpus_lines", "valid"): 2, ("corpus_lines", "blank"): 2, ("corpus_lines", "null"): 1,
+        ("friend_lists", "valid"): 2, ("friend_lists", "empty"): 1, ("friend_lists", "no_colon"): 1,
+        ("follower_lists", "valid"): 1, ("follower_lists", "empty"): 1,
+        ("follower_lists", "no_tab"): 1,
+        ("matrix_rows", "valid"): 2, ("matrix_rows", "no_tab"): 1, ("matrix_rows", "bad_cell"): 1,
+        ("matrix_rows", "empty"): 1, ("factor_rows", "valid"): 1,
+    }
