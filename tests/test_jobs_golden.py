@@ -139,3 +139,13 @@ def test_read_lines_scans_nested_folders_and_strips_one_cr(spark, tmp_path):
     got = sorted((r.path.rsplit("/", 1)[-1], r.line) for r in read_lines(spark, str(tmp_path / "in")).collect())
     assert got == [("top.txt", ""), ("top.txt", "  "), ("top.txt", "a b"),
                    ("x.log", "last"), ("x.log", "one\rtwo\r")]
+
+
+def test_pair_lines_with_dashes_are_written_as_is_in_pair_text_order(spark, tmp_path):
+    from linework.sources import formats
+
+    rows = [("a", "b-c", ["Y"]), ("a-b", "c", ["X", "X"]), ("10", "2", ["Z"])]
+    common = spark.createDataFrame(rows, "person_a string, person_b string, friends array<string>")
+    formats.write_common_friends(common, str(tmp_path / "out"))
+    # Equal pair texts are ordered by the whole line.
+    assert read_output(tmp_path / "out") == ["10-2\tZ ", "a-b-c\tX X ", "a-b-c\tY "]
