@@ -1,12 +1,13 @@
 """Spark session defaults and shared-storage helpers.
 
 Jobs never write to a machine-local temporary folder on their own: scratch and side outputs go
-under the shared folder named by ``spark.checkpoint.dir``. Only when that setting is absent (a
-local run or a test) does :func:`scratch_root` make a local folder and register it.
+under the shared folder named by ``spark.checkpoint.dir``. Only when that setting is absent and
+the master is local does :func:`scratch_root` make a local folder and register it.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,18 +38,18 @@ def build_session(app_name: str = "linework", master: str | None = None,
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, scratch tables and side outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session (or the context's checkpoint folder). If
-    neither is set, a local folder is created and registered, which is only right for local
-    runs and tests.
+    This is ``spark.checkpoint.dir``, or else the folder set on the context. A local master gets
+    a temporary folder when neither is set; on a cluster that would scatter files over machines,
+    so an error is raised there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="linework-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
