@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.shingles import mix, shingle_sets
@@ -185,9 +185,10 @@ def similar_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One row of ``docs`` per group of similar documents: that with the smallest id."""
+    """The rows of ``docs`` whose id is the smallest in their group of similar documents.
+
+    Rows without an id stay.
+    """
     groups = similar_groups(docs)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    once = docs.withColumn("_copy", F.row_number().over(same)).where("_copy = 1 OR doc_id IS NULL OR text IS NULL").drop("_copy")
-    return once.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
