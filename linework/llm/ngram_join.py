@@ -3,8 +3,8 @@
 Documents are sorted into tiles, and only documents that share a tile are compared. A tile belongs
 to a band of set sizes and to one of the parts into which the shingles are dealt by their hashes;
 it holds the documents that have the very same shingles in that part. Two documents with a Jaccard
-similarity of 0.8 differ in so few shingles that many of the 64 parts hold none of the
-differences: on average 21 or more, so the chance that a link shares no tile is about one in a
+similarity of 0.8 differ in so few shingles that many of the 40 parts hold none of the
+differences: on average 20 or more, so the chance that a link shares no tile is about one in a
 billion. Passages that many documents have in common don't fill tiles, as the rest of a part differs.
 
 Inside a tile, the number of bits in which two hashed bitmaps differ is a lower bound of the number
@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from linework.llm.shingles import mix, shingle_sets
 from linework.operators.components import connected_components, stored
 
-PARTS = 64
+PARTS = 40
 #: Shingles in a part of the largest set of a band.
-PART_SHINGLES = 5
+PART_SHINGLES = 3
+#: Up to so many ids are sent to all executors to pick their texts; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 BITMAP_WORDS = 16
 SIMILAR_PERCENT = 80
 _PROFILE = "doc_id long, n long, node long, bits array<long>, tiles array<long>"
@@ -91,7 +93,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _intersections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs ``a, b`` whose sorted shingle arrays are similar enough."""
     for batch in batches:
-        linked = []
+        linked: list[bool] = []
         for x, y in zip(batch.column("x"), batch.column("y")):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             common = len(np.intersect1d(x, y, assume_unique=True))
@@ -127,21 +129,24 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nodes = stored(filled.join(cells.select("node").distinct(), "node", "left_semi")
                    .groupBy("node").agg(F.min(F.struct("doc_id", "n", bits.alias("bits"))).alias("s"))
                    .select("node", "s.*"), "candidates")
-    candidates = nodes.select("doc_id", "node")
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id").select("node", "text")
-                  .mapInArrow(_sets, "node long, shingles binary"), "shingle-sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` of nodes that are similar enough."""
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        return stored(pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_intersections, "b long, a long")
-                      .select("a", "b"), "similar-pairs")
-
-    facts = nodes.select("node", "n", "bits")
-    cells = stored(cells.join(facts, "node"), "tile-members")
+        """The pairs ``a, b`` of nodes that are similar enough, by their bitmaps and then their sets."""
+        left = nodes.select(F.col("node").alias("a"), "n", "bits")
+        right = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("bits").alias("other_bits"))
+        near = stored(pairs.join(left, "a").join(right, "b").where(
+            _may_link(F.col("n"), F.col("m"), "bits", "other_bits")).select("a", "b"), "near-pairs")
+        needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id", "node")
+        needed = stored(needed, "needed-sets")
+        ids = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
+        sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").select("node", "text")
+                      .mapInArrow(_sets, "node long, shingles binary"), "shingle-sets")
+        return stored(near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+                      .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+                      .mapInArrow(_intersections, "a long, b long"), "similar-pairs")
+
     labels = nodes.select("node", F.col("node").alias("component"))
-    links = labels.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    links = labels.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     exhausted = False
     while not exhausted:
         members = cells.join(labels, "node")
@@ -149,27 +154,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         members = stored(members.join(mixed.select("tile"), "tile"), "open-tiles")
         if members.isEmpty():
             break
-        leaders = (members.groupBy("tile", "component")
-                   .agg(F.min(F.struct(F.xxhash64("node", "tile").alias("h"), "node", "n", "bits")).alias("leader")))
-        leaders = leaders.groupBy("tile").agg(F.min(F.struct("component", "leader")).alias("one"),
-                                              F.max(F.struct("component", "leader")).alias("two"))
-        leaders = leaders.select("tile", F.explode(F.array("one", "two")).alias("t")).select(
-            "tile", F.col("t.component").alias("other"), F.col("t.leader.node").alias("b"),
-            F.col("t.leader.n").alias("m"), F.col("t.leader.bits").alias("other_bits"))
+        # In each tile, one member of the first group and one of the last stand for their groups.
+        one = F.struct("component", F.xxhash64("node", "tile").alias("order"), "node")
+        leaders = members.groupBy("tile").agg(F.min(one).alias("first"), F.max(one).alias("last")).select(
+            "tile", F.explode(F.array("first", "last")).alias("t")).select(
+            "tile", F.col("t.component").alias("other"), F.col("t.node").alias("b"))
         near = (members.join(leaders, "tile").where(F.col("component") != F.col("other"))
-                .where(_may_link(F.col("n"), F.col("m"), "bits", "other_bits"))
                 .groupBy(F.col("node").alias("a"), "other", "b").count()
                 .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
         found = linked(near)
         if found.isEmpty():
-            other = members.select("tile", F.col("node").alias("b"), F.col("n").alias("m"),
-                                   F.col("bits").alias("other_bits"), F.col("component").alias("other"))
-            rest = members.join(other, "tile").where(F.col("component") < F.col("other")).where(
+            facts = members.join(nodes.select("node", "n", "bits"), "node")
+            other = facts.select("tile", F.col("node").alias("b"), F.col("n").alias("m"),
+                                 F.col("bits").alias("other_bits"), F.col("component").alias("other"))
+            rest = facts.join(other, "tile").where(F.col("component") < F.col("other")).where(
                 _may_link(F.col("n"), F.col("m"), "bits", "other_bits"))
             found = linked(rest.select(F.col("node").alias("a"), "b").distinct())
             exhausted = True
         links = links.unionByName(found)
-        labels = connected_components(links).select("node", "component")
+        merged = connected_components(links)
+        labels = stored(nodes.select("node").join(merged, "node", "left")
+                        .select("node", F.coalesce("component", "node").alias("component")), "groups")
     # A set's documents and its group, and then the smallest id in the group.
     group = F.coalesce("component", "node")
     grouped = stored(filled.select("doc_id", "n", "node").join(labels, "node", "left").select("doc_id", "n", group.alias("group")), "grouped")
