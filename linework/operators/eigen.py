@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from linework.session import scratch_root
 
 DEFAULT_TOL = 1e-10
-DEFAULT_MAX_STEPS = 600
+# Vectors kept at a time; then the iteration starts again from the best vector so far.
+DEFAULT_BASIS_SIZE = 60
 
 
 def _lit_array(values) -> F.Column:
@@ -53,13 +54,14 @@ def _top_ritz(alphas: list[float], betas: list[float]) -> tuple[float, np.ndarra
 
 
 def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
-                         max_steps: int = DEFAULT_MAX_STEPS) -> DataFrame:
+                         basis_size: int = DEFAULT_BASIS_SIZE) -> DataFrame:
     """Unit eigenvector of the largest eigenvalue of the symmetric matrix ``g(j, l, v)``.
 
     Returns ``j``, ``x`` (the eigenvector entry, sign chosen so the entry of largest
     magnitude is positive) and ``lambda`` (the eigenvalue, as the Rayleigh quotient). Stops
     when the residual bound of the top Ritz pair is below ``tol`` times both the Ritz value
-    and its distance to the next Ritz value, or when the basis spans the whole space.
+    and its distance to the next Ritz value, or when the basis spans the whole space. A basis of
+    ``basis_size`` vectors (2 at least) that has not converged is replaced by its best vector.
     """
     spark = g.sparkSession
     scratch_root(spark)
@@ -82,7 +84,8 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
     alphas: list[float] = []
     betas: list[float] = []
     theta, y = 0.0, np.array([1.0])
-    for k in range(min(max_steps, n)):
+    while True:
+        k = len(alphas)
         newest = basis.select("j", F.element_at("q", -1).alias("x"))
         gq = (mat.join(side(newest.withColumnRenamed("j", "l")), "l")
               .groupBy("j").agg(F.sum(F.col("v") * F.col("x")).alias("w")))
@@ -102,6 +105,13 @@ def dominant_eigenvector(g: DataFrame, tol: float = DEFAULT_TOL,
         gap = theta - second if np.isfinite(second) else abs(theta)
         if beta == 0.0 or residual <= tol * min(abs(theta), gap) or size == n:
             break
+        if size >= max(basis_size, 2):
+            best = _dot(F.col("q"), _lit_array(y))
+            restart = w.select("j", best.alias("x")).checkpoint(eager=True)
+            norm = restart.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0]
+            basis = restart.select("j", F.array(F.col("x") / norm).alias("q"))
+            alphas, betas = [], []
+            continue
         betas.append(beta)
         w2 = (w1 - _dot(F.col("q"), _lit_array(c2))) / beta
         # A projection of the checkpointed table: the lineage stays one step deep.

@@ -19,9 +19,8 @@ from linework.operators.pairs import (
 # The right-hand factor is broadcast to every task when it has at most this many cells
 # (after summing repeated cells); larger factors are joined with a shuffle.
 BROADCAST_CELLS_LIMIT = 4_000_000
-# A dense product writes every column label of the right factor in every row; the label list
-# is shipped to all tasks, so it must stay within this bound.
-DENSE_COLUMNS_LIMIT = 1_000_000
+# A dense product completes its rows in blocks of about this many column labels.
+LABELS_PER_BLOCK = 4096
 
 
 def _v(col: str = "v"):
@@ -82,9 +81,8 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
 
     ``dense=False`` returns only cells with at least one matching term (a cell whose terms
     sum to 0 stays). ``dense=True`` returns every row label of A times every column label of
-    B, 0 where nothing matches: each row's sparse cells are gathered into a map and read out
-    over the sorted column labels, which a scalar subquery computes once (bounded by
-    :data:`DENSE_COLUMNS_LIMIT`).
+    B, 0 where nothing matches: the column labels are cut into blocks, and each row's cells are
+    gathered per block and completed with the labels they lack.
     """
     left = _complete(a).select("i", F.col("j").alias("k"), _v().alias("x"))
     b = _complete(b)
@@ -104,16 +102,19 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     term = F.col("x") * F.col("y")
     if not dense:
         return left.join(r, "k").groupBy("i", "j").agg(F.sum(term).alias("v"))
-    if stats["cols"] > DENSE_COLUMNS_LIMIT:
-        raise ValueError(f"dense product would have {stats['cols']} columns per row; "
-                         "use dense=False for a sparse result")
-    cells = left.join(r, "k", "left").groupBy("i", "j").agg(F.sum(term).alias("v"))
-    found = F.collect_list(F.when(F.col("j").isNotNull(), F.struct("j", "v")))
-    rows = cells.groupBy("i").agg(F.map_from_entries(found).alias("_m"))
-    labels = b.agg(F.sort_array(F.collect_set("j"))).scalar()
-    grid = rows.select("i", "_m", F.explode(labels).alias("j"))
-    value = F.coalesce(F.try_element_at(F.col("_m"), F.col("j")), F.lit(0).cast("long"))
-    return grid.select("i", "j", value.alias("v"))
+    # Every row gets each block of column labels once: the cells found there, and zeros for the rest.
+    blocks = stats["cols"] // LABELS_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64("j"), F.lit(blocks)).alias("_b")
+    labels = b.select("j").distinct().groupBy(block).agg(F.collect_list("j").alias("_all"))
+    cells = left.join(r, "k").groupBy("i", "j").agg(F.sum(term).alias("v"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
+    every = left.select("i").distinct().select("i", F.explode(numbers).alias("_b"))
+    parts = (cells.select("i", block, F.struct("j", "v").alias("_c"))
+             .unionByName(every, allowMissingColumns=True)
+             .groupBy("i", "_b").agg(F.collect_list("_c").alias("_found")).join(labels, "_b"))
+    zeros = F.transform(F.array_except("_all", F.col("_found.j")),
+                        lambda j: F.struct(j.alias("j"), F.lit(0).cast("long").alias("v")))
+    return parts.select("i", F.explode(F.concat("_found", zeros)).alias("_c")).select("i", "_c.*")
 
 
 def row_dot_products(left: DataFrame, right: DataFrame, dense: bool = True) -> DataFrame:

@@ -84,7 +84,7 @@ def pairs_within_groups(members: DataFrame, group_cols: Sequence[str], order: Co
 
     ``order`` must be distinct within a group; of each pair, the row with the smaller
     ``order`` becomes ``a_<col>`` and the other ``b_<col>`` for each ``carry`` column.
-    Output columns: ``group_cols``, ``a_*``, ``b_*``. Rows with a NULL group key are skipped.
+    Output columns: ``group_cols``, ``a_*``, ``b_*``. Rows with a NULL group key or ``order`` are skipped.
     ``block_size`` defaults to :data:`DEFAULT_BLOCK_SIZE`.
     """
     block_size = block_size or DEFAULT_BLOCK_SIZE
@@ -92,7 +92,7 @@ def pairs_within_groups(members: DataFrame, group_cols: Sequence[str], order: Co
     carry = list(carry)
     order_col = F.col(order) if isinstance(order, str) else order
     m = members.select(*g, order_col.alias("_o"), *carry)
-    for c in g:
+    for c in [*g, "_o"]:
         m = m.filter(F.col(c).isNotNull())
 
     sizes = m.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))

@@ -19,7 +19,7 @@ from linework.operators.latest import latest_per_key
 from linework.operators.pairs import pairs_within_arrays
 
 # Unicode general category P (punctuation), stripped from both ends of normalized words.
-_EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+$"
+_EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+\z"
 
 
 def _text(c: Column | str) -> Column:

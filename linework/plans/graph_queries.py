@@ -36,7 +36,7 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def parse_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

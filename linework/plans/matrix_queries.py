@@ -32,7 +32,7 @@ def _cells(m: DataFrame) -> DataFrame:
 
 
 def _read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def parse_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

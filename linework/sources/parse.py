@@ -17,7 +17,7 @@ from linework.functions.text import non_empty_items, strip_trailing_cr
 
 # A matrix cell: a column label without '_', one '_', then an optionally signed decimal
 # integer with blanks allowed around it.
-CELL_PATTERN = r"^[^_]*_ *[+-]?[0-9]+ *$"
+CELL_PATTERN = r"^[^_]*_ *[+-]?[0-9]+ *\z"
 
 
 @dataclass(frozen=True)
@@ -94,14 +94,14 @@ def _cell_ok(item):
     return item.rlike(CELL_PATTERN) & F.trim(value).try_cast("bigint").isNotNull()
 
 
-def classify_matrix_lines(raw: DataFrame) -> DataFrame:
+def classify_matrix_lines(raw: DataFrame, integers: bool = True) -> DataFrame:
     """Matrix lines with ``reason`` (``empty``, ``no_tab``, ``bad_cell`` or NULL) and the
-    parsed ``_i`` and ``_items`` of each line."""
+    parsed ``_i`` and ``_items`` of each line. With ``integers=False`` a cell needs one '_' only."""
     c = _classify(raw, "\t", "no_tab")
     label, cells = _split_fields(F.col("_text"), "\t")
     items = non_empty_items(cells, ",")
     c = c.withColumn("_i", label).withColumn("_items", items)
-    bad = ~F.forall(F.col("_items"), _cell_ok)
+    bad = ~F.forall(F.col("_items"), _cell_ok if integers else lambda x: x.rlike(r"^[^_]*_[^_]*\z"))
     return c.withColumn("reason", F.when(F.col("reason").isNull() & bad, F.lit("bad_cell"))
                         .otherwise(F.col("reason")))
 
@@ -114,12 +114,9 @@ def parse_matrix_rows(raw: DataFrame, value_type: str = "long") -> Parsed:
     (``bad_cell``). ``value_type="string"`` keeps values as opaque text, for transposition
     of matrices whose values are not integers.
     """
-    c = classify_matrix_lines(raw)
-    if value_type == "string":
-        c = c.withColumn("reason", F.when(F.col("reason") == "bad_cell", F.lit(None))
-                         .otherwise(F.col("reason")))
-    elif value_type != "long":
+    if value_type not in ("long", "string"):
         raise ValueError(f"unknown value type {value_type!r}")
+    c = classify_matrix_lines(raw, integers=value_type == "long")
     cell = F.col("_cell")
     value = F.substring_index(cell, "_", -1)
     v = value if value_type == "string" else F.trim(value).cast("bigint")
