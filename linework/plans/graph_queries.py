@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.text import day_of
 from linework.operators import approx, graph, quality
+from linework.operators.components import stored
 from linework.operators.format import common_friend_lines, follower_lines
 from linework.operators.similarity import similar_people
 from linework.plans import jobs
@@ -184,17 +185,19 @@ def common_friends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_back(spark, out)
 
 
-def _weekly_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Friend-list lines with the UTC arrival week (days since 1970-01-01, divided by 7) as
-    their batch id."""
-    return read_table(spark, tables_dir, "friend_lists").withColumn(
-        "batch_id", F.floor(F.unix_date(day_of("arrived_at")) / 7).cast("long"))
+def _before_last_week(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Friend-list lines that arrived before the last seven days of arrivals, and the others."""
+    lines = read_table(spark, tables_dir, "friend_lists")
+    day = F.unix_date(day_of("arrived_at"))
+    last = lines.agg(F.max(day)).first()[0] or 0
+    return lines.filter(day <= last - 7), lines.filter(day > last - 7)
 
 
 def current_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Friend lists upserted in weekly batches of arrival; each person's latest list."""
+    """Friend lists upserted as they arrive, the last week after the rest; each person's latest list."""
     table = fresh_path(spark, "friend_list_table")
-    sg.merge_friend_list_batches(_weekly_batches(spark, tables_dir), table)
+    for lines in _before_last_week(spark, tables_dir):
+        sg.merge_friend_lists(lines, table)
     return sg.current_friend_lists(spark, table)
 
 
@@ -202,19 +205,13 @@ def current_common_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Common friends over each person's latest friend list, kept up to date as lists are
     replaced.
 
-    The lines of all arrival weeks but the last are upserted into a list table, and the pair
-    rows of those lists are computed and stored; then the last week is upserted, and only the
-    pair rows of friends named in an old or new version of a replaced list are recomputed.
+    The common friends of the lists before the last week of arrivals are stored; then the last
+    week is upserted, and only the pairs of people whose list was replaced are recomputed.
     """
-    lines = _weekly_batches(spark, tables_dir)
-    last = lines.agg(F.max("batch_id")).first()[0]
+    earlier, last_week = _before_last_week(spark, tables_dir)
     table = fresh_path(spark, "friend_list_table")
-    stored_lists, stored_rows = fresh_path(spark, "friend_lists_before"), fresh_path(spark, "pairs")
-    sg.merge_friend_list_batches(lines.filter(F.col("batch_id") < last), table)
-    sg.current_friend_lists(spark, table).write.parquet(stored_lists)
-    before = spark.read.parquet(stored_lists)
-    sg.pair_rows(graph.friend_edges(before)).write.parquet(stored_rows)
-    sg.merge_friend_list_batches(lines.filter(F.col("batch_id") == last), table)
-    rows = sg.refresh_pair_rows(before, sg.current_friend_lists(spark, table),
-                                spark.read.parquet(stored_rows))
-    return sg.common_friends_from_rows(rows)
+    sg.merge_friend_lists(earlier, table)
+    before = sg.current_friend_lists(spark, table)
+    pairs = stored(graph.common_friends(graph.friend_edges(before)), "common-friends")
+    sg.merge_friend_lists(last_week, table)
+    return sg.refresh_common_friends(before, sg.current_friend_lists(spark, table), pairs)

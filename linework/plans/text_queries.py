@@ -132,15 +132,17 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus lines merged into a stored word-count table in daily batches of arrival.
 
-    Each UTC arrival date is one batch (its id is the day number); every batch's counts are
-    stored as their own partition, so merging a day again replaces, never adds.
+    Each UTC arrival date is one batch (its id is the day number). All days but the last are merged
+    in one job and the last day after them; a day that is merged again adds nothing.
     """
     from linework.functions.text import day_of
     from linework.streaming.word_count import current_word_counts, merge_word_count_batches
 
     table = fresh_path(spark, "word_count_table")
     lines = _corpus(spark, tables_dir).withColumn("batch_id", F.unix_date(day_of("arrived_at")))
-    merge_word_count_batches(lines, table)
+    last = lines.agg(F.max("batch_id")).first()[0] or 0
+    for batches in (lines.filter(F.col("batch_id") < last), lines.filter(F.col("batch_id") == last)):
+        merge_word_count_batches(batches, table)
     return current_word_counts(spark, table)
 
 

@@ -1,8 +1,6 @@
 """Incremental and streaming maintenance of counts, follower indexes and common friends.
 
-All results are kept in *batch tables*: each batch (a micro-batch of a stream, or a day of
-arrivals) stores its own partition ``batch_id=<id>`` of pre-aggregated changes, and the
-current result is a merge over the partitions. Writing a batch replaces its partition, so
-running a batch again (after a restart, or by hand) changes nothing, and no state grows
-inside the stream itself: late rows simply add changes for old keys.
+Results are kept in result tables, which hold the merged result after every batch together with
+the ids of the merged batches. Running a batch again (after a restart, or by hand) changes
+nothing, no state grows inside the stream itself, and late rows simply update old keys.
 """

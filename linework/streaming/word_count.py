@@ -1,20 +1,22 @@
 """Word counts kept current while corpus lines arrive.
 
-A structured stream reads new line files, and each micro-batch stores its own counts (per
-word, or per hour of writing and word) as one partition of a batch table. The stream itself
-keeps no aggregation state: its checkpoint records which files each batch read, and a batch
-that is run again after a restart rewrites the same partition. Reading the table sums the
-partitions, so late rows land in their own hour however late they come.
+A structured stream reads new line files, and each micro-batch adds its counts (per word, or per
+hour of writing and word) to a stored result table, which is current after every batch. The
+stream itself keeps no aggregation state: its checkpoint records which files each batch read, and
+a batch that is run again after a restart is found in the table and not added twice. Late rows
+update the counts of their own hour, however late they come.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linework.operators.text import word_count, word_count_by
-from linework.streaming.batch_table import read_batches, write_batch, write_batches
+from linework.streaming.result_table import ResultTable
 
 CORPUS_SCHEMA = ("line_id bigint, path string, line_no bigint, line string, "
                  "written_at timestamp, arrived_at timestamp")
@@ -22,6 +24,11 @@ COUNTS_SCHEMA = "word string, n bigint"
 HOURLY_SCHEMA = "window_start timestamp, word string, n bigint"
 
 
+def _sums(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Counts of equal ``keys`` added up."""
+    return lambda counts: counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def _source(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(CORPUS_SCHEMA)
     if max_files_per_trigger:
@@ -39,9 +46,11 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
 def start_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Stream the line files under ``source`` into the word-count batch table ``table``."""
+    """Stream the line files under ``source`` into the word-count table ``table``."""
+    counts = ResultTable(spark, table, COUNTS_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(word_count(batch), table, batch_id)
+        counts.merge_batch(word_count(batch), batch_id, _sums("word"))
 
     return _start(_source(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -55,30 +64,32 @@ def start_hourly_word_count(spark: SparkSession, source: str, table: str, checkp
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Stream line files into per-hour counts; late rows update their own (old) hour."""
+    counts = ResultTable(spark, table, HOURLY_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_counts(batch), table, batch_id)
+        counts.merge_batch(hourly_counts(batch), batch_id, _sums("window_start", "word"))
 
     return _start(_source(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def current_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Word counts over every batch stored so far."""
-    return (read_batches(spark, table, COUNTS_SCHEMA).groupBy("word")
-            .agg(F.sum("n").cast("long").alias("n")))
+    """The stored word counts: ``word``, ``n``."""
+    return ResultTable(spark, table, COUNTS_SCHEMA).rows()
 
 
 def current_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Per-hour word counts over every batch stored so far."""
-    return (read_batches(spark, table, HOURLY_SCHEMA).groupBy("window_start", "word")
-            .agg(F.sum("n").cast("long").alias("n")))
+    """The stored counts per hour of writing: ``window_start``, ``word``, ``n``."""
+    return ResultTable(spark, table, HOURLY_SCHEMA).rows()
 
 
 def merge_word_count_batches(lines: DataFrame, table: str, batch: str = "batch_id") -> None:
-    """Count each batch of ``lines`` (rows carry their batch id in ``batch``) and merge the
-    counts into ``table``, one partition per batch.
+    """Add the counts of each batch of ``lines`` (rows carry its id in ``batch``) to ``table``.
 
-    Many batches are counted in one job; a batch that was merged before is replaced, never
-    added twice. The partitions present are the record of merged batches.
+    Batches that the table holds already are passed over, so merging them again changes nothing.
+    All new batches are counted in one job, and batches without any token are recorded as well.
     """
-    counts = (word_count_by(lines, [F.col(batch).cast("long").alias("batch_id")]))
-    write_batches(counts, table)
+    counts = ResultTable(lines.sparkSession, table, COUNTS_SCHEMA)
+    staged = lines.withColumn("batch_id", F.col(batch).cast("long"))
+    new = staged.select("batch_id").distinct().join(counts.batches(), "batch_id", "left_anti")
+    if not new.isEmpty():
+        counts.merge(word_count(staged.join(counts.batches(), "batch_id", "left_anti")), new, _sums("word"))

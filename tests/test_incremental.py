@@ -1,14 +1,15 @@
-"""Incremental maintenance: batch tables, merges and refreshes equal full recomputation."""
+"""Incremental maintenance: result tables, streams and refreshes equal full recomputation."""
 
 import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from linework.operators import graph, text
+from linework.operators import graph
 from linework.sources import parse_friend_lists
 from linework.streaming import graph as sg
 from linework.streaming import word_count as sw
+from linework.streaming.result_table import ResultTable
 
 
 def rows(df):
@@ -30,30 +31,81 @@ def test_refresh_equals_full_recompute(spark):
     parsed = parse_friend_lists(lines, keep=("arrived_at",)).valid
     before = graph.latest_lists(parsed.filter(F.col("arrived_at") < dt.datetime(2026, 1, 3)))
     after = graph.latest_lists(parsed)
-    rows_before = sg.pair_rows(graph.friend_edges(before))
-    refreshed = sg.refresh_pair_rows(before, after, rows_before)
-    assert rows(sg.common_friends_from_rows(refreshed)) == rows(
-        graph.common_friends(graph.friend_edges(after)))
+    pairs = graph.common_friends(graph.friend_edges(before))
+    want = rows(graph.common_friends(graph.friend_edges(after)))
+    assert rows(sg.refresh_common_friends(before, after, pairs)) == want
 
 
-def test_friend_list_batches_merge_idempotently(spark, tmp_path):
-    lines = friend_lines(spark, ENTRIES).withColumn("batch_id", F.unix_date(F.to_date("arrived_at")))
+def test_friend_lists_are_upserted_by_person(spark, tmp_path):
+    lines = friend_lines(spark, ENTRIES)
     table = str(tmp_path / "lists")
-    sg.merge_friend_list_batches(lines.filter("batch_id < 20456"), table)
-    sg.merge_friend_list_batches(lines, table)
-    sg.merge_friend_list_batches(lines.filter("batch_id = 20454"), table)
-    got = {r.person: (r.friends, r.line_id) for r in sg.current_friend_lists(spark, table).collect()}
-    assert got == {"A": (["C", "E"], 6), "B": (["A", "C"], 2), "C": (["A", "B", "D", "D"], 10),
-                   "D": ([], 7), "E": (["B", "C"], 5), "F": (["A", "B"], 8)}
-    quarantined = spark.read.parquet(f"{table}/_quarantine").collect()
-    assert [(r.line_id, r.reason) for r in quarantined] == [(9, "no_colon")]
-
-
-def test_word_count_batches_merge_idempotently(spark, tmp_path):
-    data = [(1, "a b a", 1), (2, "b c", 1), (3, "c", 2), (4, None, 2), (5, "a", 3)]
+
+    def lists():
+        return {r.person: (r.friends, r.line_id) for r in sg.current_friend_lists(spark, table).collect()}
+
+    sg.merge_friend_lists(lines.filter("line_id <= 3"), table)
+    assert lists() == {"A": (["B", "C", "D"], 1), "B": (["A", "C"], 2), "C": (["A", "B", "D"], 3)}
+    want = {"A": (["C", "E"], 6), "B": (["A", "C"], 2), "C": (["A", "B", "D", "D"], 10),
+            "D": ([], 7), "E": (["B", "C"], 5), "F": (["A", "B"], 8)}
+    # Merging everything, and then older lines again, leaves each person's latest list.
+    for again in ("true", "line_id <= 4", "line_id = 9"):
+        sg.merge_friend_lists(lines.filter(again), table)
+        assert lists() == want
+        assert [(r.line_id, r.reason) for r in sg.quarantined_friend_lines(spark, table).collect()] == [(9, "no_colon")]
+
+
+def test_word_count_batches_are_added_once(spark, tmp_path):
+    data = [(1, "a b a", 1), (2, "b c", 1), (3, "c", 2), (4, None, 3), (5, "a", 4)]
     lines = spark.createDataFrame(data, "line_id long, line string, batch_id long")
     table = str(tmp_path / "counts")
     sw.merge_word_count_batches(lines.filter("batch_id = 1"), table)
-    sw.merge_word_count_batches(lines, table)
-    sw.merge_word_count_batches(lines.filter("batch_id = 2"), table)
-    assert rows(sw.current_word_counts(spark, table)) == rows(text.word_count(lines))
+    assert rows(sw.current_word_counts(spark, table)) == Counter([("a", 2), ("b", 2), ("c", 1)])
+    for again in ("true", "batch_id = 2", "true"):
+        sw.merge_word_count_batches(lines.filter(again), table)
+        assert rows(sw.current_word_counts(spark, table)) == Counter([("a", 3), ("b", 2), ("c", 2)])
+    merged = ResultTable(spark, table, sw.COUNTS_SCHEMA).batches()
+    assert rows(merged) == Counter([(1,), (2,), (3,), (4,)])  # batch 3 has no token
+
+
+def test_an_unfinished_version_is_passed_over(spark, tmp_path):
+    table = ResultTable(spark, str(tmp_path / "t"), "word string, n bigint")
+    one = spark.createDataFrame([("a", 1)], table.schema)
+    table.merge_batch(one, 0, lambda counts: counts)
+    (tmp_path / "t" / "version-0000000001" / "batches").mkdir(parents=True)
+    assert rows(table.rows()) == Counter([("a", 1)])
+    for batch in (0, 1, 1, 2, 3, 4):
+        table.merge_batch(one, batch, lambda counts: counts.groupBy("word").agg(F.sum("n").alias("n")))
+    assert rows(table.rows()) == Counter([("a", 5)])
+    assert len(list((tmp_path / "t").glob("version-*/rows"))) == 3
+
+
+def test_word_streams_are_current_after_every_batch(spark, tmp_path):
+    hours = [dt.datetime(2026, 1, 1, h, 30) for h in range(3)]
+    # The last batch is written late: its rows belong to the first hour.
+    arrivals = [[("a b", hours[0]), ("a", hours[1])], [(None, hours[1])], [("c a", hours[2])], [("a c", hours[0])]]
+    source, line_id = str(tmp_path / "in"), 0
+    counts, by_hour = Counter(), Counter()
+    for arrived in arrivals:
+        data = [(line_id + i, "f", i, line, at, at) for i, (line, at) in enumerate(arrived)]
+        line_id += len(data)
+        spark.createDataFrame(data, sw.CORPUS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        for line, at in arrived:
+            counts.update((line or "").split())
+            by_hour.update((at.replace(minute=0), word) for word in (line or "").split())
+        # Every call is a restart of the stream from its checkpoint.
+        sw.start_word_count(spark, source, str(tmp_path / "wc"), str(tmp_path / "c1")).awaitTermination()
+        sw.start_hourly_word_count(spark, source, str(tmp_path / "hours"), str(tmp_path / "c2")).awaitTermination()
+        assert {r.word: r.n for r in sw.current_word_counts(spark, str(tmp_path / "wc")).collect()} == counts
+        stored = sw.current_hourly_counts(spark, str(tmp_path / "hours")).collect()
+        assert {(r.window_start, r.word): r.n for r in stored} == by_hour
+
+
+def test_graph_streams_are_current_after_every_batch(spark, tmp_path):
+    source, lines = str(tmp_path / "in"), friend_lines(spark, ENTRIES)
+    for low, high in ((0, 4), (4, 8), (8, 10)):
+        lines.filter(f"line_id > {low} and line_id <= {high}").coalesce(1).write.mode("append").parquet(source)
+        sg.start_follower_index(spark, source, str(tmp_path / "i"), str(tmp_path / "c1")).awaitTermination()
+        sg.start_common_friends(spark, source, str(tmp_path / "p"), str(tmp_path / "c2")).awaitTermination()
+        edges = graph.friend_edges(parse_friend_lists(lines.filter(f"line_id <= {high}")).valid)
+        assert rows(sg.current_follower_index(spark, str(tmp_path / "i"))) == rows(graph.collect_followers(edges))
+        assert rows(sg.current_common_friends_from(spark, str(tmp_path / "p"))) == rows(graph.common_friends(edges))
