@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 _LOOKALIKES = str.maketrans("авеікјмнорѕстухԁԛԝαεικνορτυχɑɡ", "abeikjmhopsctyxdqwaeiknoptuxag")
 #: Digits and signs written for letters, and the letters; they count only next to a letter.
 _DIGITS = str.maketrans("0134578@$", "oieastbas")
-_DISGUISED = re.compile(r"[^\W\d_]*[0134578@$][^\W_]*(?:[@$][^\W_]*)*")
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]*[0134578@$][^\W_]*(?:[@$][^\W_]*)*")
 _WORDS = re.compile(r"[^\W\d_]+")
 _MARKS = re.compile("[­​-‏⁠﻿]")
 
