@@ -154,11 +154,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_token: int = END_TOKEN)
 
 def packed_table(spark: SparkSession, tables: str) -> DataFrame:
     """The pieces of all ``documents``, with a CRC-32 in place of their ids."""
-    return pack_table(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+    pieces = pack_table(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
 
 
 def pack_table(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The pieces of ``docs``, with a CRC-32 in place of their ids."""
-    pieces = pack_documents(docs, vocabulary_path())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    """The pieces of ``docs`` with their token ids."""
+    return pack_documents(docs, vocabulary_path())

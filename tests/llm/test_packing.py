@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import STAGES
 from linework.llm.packing import END_TOKEN, pack_documents
 from linework.llm.tokens import TokenEncoder, vocabulary_path
 
@@ -44,5 +45,12 @@ def test_round_trip(spark, tokenizer):
     assert pieces.length.sum() / pieces.sequence_id.nunique() > 0.97 * 2048
 
 
+def test_the_last_stage_keeps_the_tokens(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    piece = STAGES[-1][1](spark, docs, "").first()
+    ids = tokenizer.encode("one two three", add_special_tokens=False).ids + [END_TOKEN]
+    assert np.frombuffer(piece.ids, "<u4").tolist() == ids
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary_path()).count() == 0
