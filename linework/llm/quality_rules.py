@@ -1,9 +1,9 @@
 """Keep documents that read like trusted text and pass basic length and repetition rules.
 
-Every document gets the mean log-likelihood ratio of its hashed n-grams between two multinomials:
+Every document gets the mean log-likelihood ratio of its hashed words and word pairs between two multinomials:
 one estimated from trusted documents, one from the whole raw corpus. A low mean says that the
 document is made of n-grams that trusted text seldom uses (symbol noise, tables, shouting,
-repeated words). The whole computation runs on Spark expressions.
+repeated or shuffled words). The whole computation runs on Spark expressions.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ BUCKETS = 16_384
 #: Trusted documents used for the target distribution: those with the smallest id hashes.
 TRUSTED_LIMIT = 20_000
 #: Mean log-likelihood ratio per n-gram from which a document is kept.
-THRESHOLD = -0.2
+THRESHOLD = -0.06
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
@@ -44,9 +44,9 @@ def _pairs(items: Column, step: int) -> Column:
         lambda a, b: F.xxhash64(a, b)))
 
 
-def hashed_ngrams(words: Column, buckets: int = BUCKETS, pairs: bool = False) -> Column:
-    """Buckets of a text's hashed words, and of its word pairs if asked for."""
-    grams = _given(words, lambda w: F.concat(w, _pairs(w, 1))) if pairs else words
+def hashed_ngrams(words: Column, buckets: int = BUCKETS) -> Column:
+    """Buckets of a text's hashed words and word pairs."""
+    grams = _given(words, lambda w: F.concat(w, _pairs(w, 1)))
     return F.transform(grams, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 

@@ -93,6 +93,16 @@ def test_quality_figures(spark, texts):
         assert not (failed and got[i].kept)
 
 
+def test_quality_scores_depend_on_word_order(spark):
+    # Made-up texts: the same words in a trusted order and shuffled.
+    ordered = [f"w{i}" for i in range(40)]
+    shuffled = random.Random(5).sample(ordered, 40)
+    docs = documents(spark, [(i, " ".join(ordered if i < 20 else shuffled)) for i in range(40)])
+    labels = spark.createDataFrame([(i, 1) for i in range(10)], "doc_id long, quality int")
+    got = {r.doc_id: r.quality_rules for r in quality_scores(docs, labels).collect()}
+    assert got[15].score > got[25].score
+
+
 def test_repeated_line_runs(spark):
     run = "first of run\nsecond of run\nthird of run\nfourth of run"
     long_line = " ".join(f"w{i}" for i in range(30))
