@@ -113,6 +113,20 @@ def test_repeated_line_runs(spark):
                    6: (long_line, 0), 7: ("own c", 1), 8: ("own d\n\nown e", 0)}
 
 
+def test_repeated_passages_inside_lines(spark):
+    # Made-up words: a passage of 51 words between other words, and a long line followed by a short one.
+    passage = " ".join(f"p{i}" for i in range(51))
+    pair = " ".join(f"q{i}" for i in range(30)) + "\nshort end"
+    docs = documents(spark, [(1, f"one two {passage} three"), (2, f"four  five {passage} six\nseven"), (3, pair), (4, f"own\n{pair}\nlast"),
+                             (5, "again " * 60)])
+    got = {r.doc_id: (r.text, r.n_deleted) for r in drop_repeated_lines(docs).collect()}
+    left = got[2][0]
+    assert left.startswith("four  five ") and left.endswith("six\nseven") and got[2][1] == 1
+    assert len(re.findall(r"p\d+", left)) <= 24
+    assert got[1] == (f"one two {passage} three", 0) and got[3] == (pair, 0) and got[4] == ("own\nlast", 2)
+    assert len(words(got[5][0])) >= 25
+
+
 def test_poisson_inversion(spark):
     cases = [(rate, u) for rate in (0.01, 0.7, 3.0, 40.0) for u in (0.0, 0.2, 0.5, 0.9, 0.9999)]
     rows = spark.createDataFrame(cases, "rate double, u double")
