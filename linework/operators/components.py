@@ -1,12 +1,15 @@
-"""Connected components of an undirected graph, by repeated minimum labels."""
+"""Connected components of an undirected graph, by hooking nodes to neighbours and contracting the graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.session import fresh_path
 
+#: Tables of up to so many rows (of an id and a label) are sent to all executors; larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written once to the shared scratch folder and read back."""
@@ -15,27 +18,59 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(table: DataFrame) -> DataFrame:
+    """``table`` marked for a broadcast if it is small. Otherwise a join splits keys with many rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def _ranked(node: str, step: int) -> Column:
+    """A node behind a random number that differs from step to step."""
+    return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("node"))
+
+
+def contraction_steps(links: DataFrame) -> list[DataFrame]:
+    """Merge the ends of ``links (a, b)`` until none is left.
+
+    Each step returns a table ``node, into``. Every node hooks to the neighbour of lowest rank, if that
+    is below its own. Hooks form trees, and a node goes into the node two hooks up. Links between the
+    merged nodes remain for the next step. Ranks are drawn anew in each step, so less than half of the
+    nodes are left on average, whatever the graph looks like: a chain takes as few steps as a star.
+    """
+    steps: list[DataFrame] = []
+    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "links")
+    while not links.isEmpty():
+        ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(F.explode(ends).alias("ends")).select("ends.*")
+        lowest = both.groupBy("a").agg(F.min(_ranked("b", len(steps))).alias("near"))
+        hooks = stored(lowest.select(F.col("a").alias("node"), F.least("near", _ranked("a", len(steps))).node.alias("parent")), "hooks")
+        above = small_side(hooks.select(F.col("node").alias("parent"), F.col("parent").alias("into")))
+        merged = stored(hooks.join(above, "parent").select("node", "into"), "merged-nodes")
+        steps.append(merged)
+        side = small_side(merged)
+        moved = (links.join(side.select(F.col("node").alias("a"), F.col("into").alias("x")), "a")
+                 .join(side.select(F.col("node").alias("b"), F.col("into").alias("y")), "b"))
+        links = stored(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+    return steps
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node of every node that occurs in ``edges (a, b)``.
 
-    Returns ``node, component``. Each step hooks every node to the smallest label among its
-    neighbours and then follows labels one hop further, so the number of steps grows with the
-    logarithm of the longest path on most graphs. NULL ends and self-links are ignored, except
-    that a node linked only to itself is returned as its own component.
+    Returns ``node, component``. Repeated links and their direction don't matter. NULL ends and
+    self-links are ignored, except that a node linked only to itself is its own component. The number
+    of steps grows with the logarithm of the number of nodes, and the tables shrink from step to step.
     """
     edges = edges.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")
-    links = stored(edges.union(edges.select("b", "a")).distinct(), "links")
-    labels = stored(links.groupBy(F.col("a").alias("node"))
-                    .agg(F.least("a", F.min("b")).alias("component")), "labels")
-    while True:
-        reached = links.join(labels, links.b == labels.node).groupBy("a").agg(
-            F.min("component").alias("reached"))
-        hooked = labels.join(reached, labels.node == reached.a, "left").select(
-            "node", "component", F.least("component", "reached").alias("near"))
-        jump = labels.select(F.col("node").alias("near"), F.col("component").alias("far"))
-        moved = stored(hooked.join(jump, "near").select(
-            "node", F.least("near", "far").alias("component"),
-            (F.least("near", "far") < F.col("component")).alias("moved")), "labels")
-        labels = moved.select("node", "component")
-        if moved.where("moved").isEmpty():
-            return labels
+    groups = None
+    for merged in reversed(contraction_steps(edges)):
+        if groups is not None:
+            later = small_side(groups.withColumnRenamed("node", "into"))
+            merged = merged.join(later, "into", "left").select("node", F.coalesce("group", "into").alias("into"))
+        groups = stored(merged.select("node", F.col("into").alias("group")), "groups")
+    alone = edges.where("a = b").select(F.col("a").alias("node")).distinct()
+    if groups is None:
+        return alone.select("node", F.col("node").alias("component"))
+    smallest = small_side(groups.groupBy("group").agg(F.min("node").alias("component")))
+    linked = groups.join(smallest, "group").select("node", "component")
+    alone = alone.join(groups.select("node"), "node", "left_anti")
+    return linked.unionByName(alone.select("node", F.col("node").alias("component")))
