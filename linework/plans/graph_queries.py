@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.text import day_of
-from linework.operators import approx, graph, quality
+from linework.operators import approx, circles, graph, quality
 from linework.operators.components import stored
 from linework.operators.format import common_friend_lines, follower_lines
+from linework.operators.page_rank import page_rank as _page_rank
 from linework.operators.similarity import similar_people
 from linework.plans import jobs
 from linework.session import fresh_path
@@ -119,6 +120,21 @@ def mutual_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.mutual_friendships(_edges(spark, tables_dir))
 
 
+def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The island of the friend graph on which each person is, with its size."""
+    return circles.friend_components(_edges(spark, tables_dir), circles.everyone(_friend_lists(spark, tables_dir)))
+
+
+def friend_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, triangles and cohesion of each person's circle."""
+    return circles.friend_triangles(_edges(spark, tables_dir))
+
+
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence score of each person in the friend graph."""
+    return _page_rank(_edges(spark, tables_dir), circles.everyone(_friend_lists(spark, tables_dir)))
+
+
 def similar_people_minhash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of people with similar friend sets, found through MinHash signatures."""
     return similar_people(_edges(spark, tables_dir))

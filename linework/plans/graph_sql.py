@@ -139,3 +139,13 @@ PAIR_FRIENDS_JOB_SQL = f"""WITH {_FOLLOWERS}, {_FOLLOWER_PAIRS}
 SELECT person_a || '-' || person_b || chr(9) || array_to_string(list_sort(list(friend)), ' ') || ' '
        AS line
 FROM fpairs GROUP BY person_a, person_b"""
+
+FRIEND_TRIANGLES_SQL = f"""WITH {_LISTS}, {_EDGES},
+links AS (SELECT DISTINCT person AS a, friend AS b FROM edges WHERE person <> friend
+          UNION SELECT DISTINCT friend, person FROM edges WHERE person <> friend),
+counts AS (SELECT a AS id, count(*) AS n_links FROM links GROUP BY a),
+triangles AS (SELECT x.a AS id, count(*) AS n FROM links x
+              JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, n_links, coalesce(n, 0) AS n_triangles,
+       CASE WHEN n_links > 1 THEN coalesce(n, 0) / (n_links * (n_links - 1) / 2) END AS cohesion
+FROM counts LEFT JOIN triangles USING (id)"""

@@ -52,6 +52,7 @@ def oracle_queries() -> dict[str, str]:
         "top_common_friend_pairs": g.TOP_COMMON_FRIEND_PAIRS_SQL,
         "friend_recommendations": g.FRIEND_RECOMMENDATIONS_SQL,
         "mutual_friendships": g.MUTUAL_FRIENDSHIPS_SQL,
+        "friend_triangles": g.FRIEND_TRIANGLES_SQL,
         "list_size_histogram": g.LIST_SIZE_HISTOGRAM_SQL,
         "pair_row_totals": g.PAIR_ROW_TOTALS_SQL,
         "current_friend_lists": g.CURRENT_FRIEND_LISTS_SQL,
