@@ -132,20 +132,27 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus lines merged into a stored word-count table in daily batches of arrival.
 
-    Each UTC arrival date is one batch (its id is the day number). All days but the last are merged
-    in one job and the last day after them; a day that is merged again adds nothing.
+    Each UTC arrival date is one batch (its id is the day number), and the days are merged in order.
     """
     from linework.functions.text import day_of
     from linework.streaming.word_count import current_word_counts, merge_word_count_batches
 
     table = fresh_path(spark, "word_count_table")
-    lines = _corpus(spark, tables_dir).withColumn("batch_id", F.unix_date(day_of("arrived_at")))
-    last = lines.agg(F.max("batch_id")).first()[0] or 0
-    for batches in (lines.filter(F.col("batch_id") < last), lines.filter(F.col("batch_id") == last)):
-        merge_word_count_batches(batches, table)
+    merge_word_count_batches(_corpus(spark, tables_dir).withColumn("batch_id", F.unix_date(day_of("arrived_at"))), table)
     return current_word_counts(spark, table)
 
 
+def word_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words added in each month of arrival, with running totals, from merged and compacted daily batches."""
+    from linework.functions.text import day_of
+    from linework.streaming import word_history
+
+    table = fresh_path(spark, "word_history")
+    word_history.merge_days(_corpus(spark, tables_dir).withColumn("day", day_of("arrived_at")), table, "day")
+    word_history.compact(spark, table)
+    return word_history.months(spark, table)
+
+
 def word_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of adjacent token pairs within corpus lines."""
     return text.word_bigrams(_corpus(spark, tables_dir))

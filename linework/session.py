@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -58,9 +60,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/linework/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, Callable[[str], JavaObject]]:
+    """The Hadoop file system that ``path`` is on, and a function that makes its path objects."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return name(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    files, name = file_system(spark, path)
+    return bool(files.exists(name(path)))

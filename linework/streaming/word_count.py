@@ -9,13 +9,11 @@ update the counts of their own hour, however late they come.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linework.operators.text import word_count, word_count_by
+from linework.operators.text import sum_by_key, word_count, word_count_by
 from linework.streaming.result_table import ResultTable
 
 CORPUS_SCHEMA = ("line_id bigint, path string, line_no bigint, line string, "
@@ -24,9 +22,14 @@ COUNTS_SCHEMA = "word string, n bigint"
 HOURLY_SCHEMA = "window_start timestamp, word string, n bigint"
 
 
-def _sums(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """Counts of equal ``keys`` added up."""
-    return lambda counts: counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+def word_count_table(spark: SparkSession, table: str) -> ResultTable:
+    """The stored counts per word."""
+    return ResultTable(spark, table, COUNTS_SCHEMA, lambda counts: sum_by_key(counts, "word", "n"))
+
+
+def hourly_count_table(spark: SparkSession, table: str) -> ResultTable:
+    """The stored counts per hour of writing and word."""
+    return ResultTable(spark, table, HOURLY_SCHEMA, lambda counts: sum_by_key(counts, ["window_start", "word"], "n"))
 
 
 def _source(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -47,10 +50,10 @@ def start_word_count(spark: SparkSession, source: str, table: str, checkpoint: s
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Stream the line files under ``source`` into the word-count table ``table``."""
-    counts = ResultTable(spark, table, COUNTS_SCHEMA)
+    counts = word_count_table(spark, table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts.merge_batch(word_count(batch), batch_id, _sums("word"))
+        counts.merge_batch(word_count(batch), batch_id)
 
     return _start(_source(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -64,32 +67,31 @@ def start_hourly_word_count(spark: SparkSession, source: str, table: str, checkp
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Stream line files into per-hour counts; late rows update their own (old) hour."""
-    counts = ResultTable(spark, table, HOURLY_SCHEMA)
+    counts = hourly_count_table(spark, table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts.merge_batch(hourly_counts(batch), batch_id, _sums("window_start", "word"))
+        counts.merge_batch(hourly_counts(batch), batch_id)
 
     return _start(_source(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def current_word_counts(spark: SparkSession, table: str) -> DataFrame:
     """The stored word counts: ``word``, ``n``."""
-    return ResultTable(spark, table, COUNTS_SCHEMA).rows()
+    return word_count_table(spark, table).rows()
 
 
 def current_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The stored counts per hour of writing: ``window_start``, ``word``, ``n``."""
-    return ResultTable(spark, table, HOURLY_SCHEMA).rows()
+    return hourly_count_table(spark, table).rows()
 
 
 def merge_word_count_batches(lines: DataFrame, table: str, batch: str = "batch_id") -> None:
-    """Add the counts of each batch of ``lines`` (rows carry its id in ``batch``) to ``table``.
+    """Add each batch of ``lines`` (rows carry its id in ``batch``) to ``table``, in the order of the ids.
 
-    Batches that the table holds already are passed over, so merging them again changes nothing.
-    All new batches are counted in one job, and batches without any token are recorded as well.
+    All lines are read and counted once; then the counts of one batch after another are merged. Batches
+    that the table holds already are passed over, so merging them again changes nothing. A batch
+    without any token is recorded as well.
     """
-    counts = ResultTable(lines.sparkSession, table, COUNTS_SCHEMA)
-    staged = lines.withColumn("batch_id", F.col(batch).cast("long"))
-    new = staged.select("batch_id").distinct().join(counts.batches(), "batch_id", "left_anti")
-    if not new.isEmpty():
-        counts.merge(word_count(staged.join(counts.batches(), "batch_id", "left_anti")), new, _sums("word"))
+    staged = lines.withColumn("batch_id", F.col(batch).cast("long")).where("batch_id IS NOT NULL")
+    batch_ids = [row.batch_id for row in staged.select("batch_id").distinct().collect()]
+    word_count_table(lines.sparkSession, table).merge_batches(word_count_by(staged, ["batch_id"]), batch_ids)

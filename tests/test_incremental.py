@@ -3,12 +3,15 @@
 import datetime as dt
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from linework.operators import graph
 from linework.sources import parse_friend_lists
 from linework.streaming import graph as sg
 from linework.streaming import word_count as sw
+from linework.streaming import word_history
 from linework.streaming.result_table import ResultTable
 
 
@@ -63,20 +66,75 @@ def test_word_count_batches_are_added_once(spark, tmp_path):
     for again in ("true", "batch_id = 2", "true"):
         sw.merge_word_count_batches(lines.filter(again), table)
         assert rows(sw.current_word_counts(spark, table)) == Counter([("a", 3), ("b", 2), ("c", 2)])
-    merged = ResultTable(spark, table, sw.COUNTS_SCHEMA).batches()
-    assert rows(merged) == Counter([(1,), (2,), (3,), (4,)])  # batch 3 has no token
+    assert sw.word_count_table(spark, table).batches() == [1, 2, 3, 4]  # batch 3 has no token
 
 
-def test_an_unfinished_version_is_passed_over(spark, tmp_path):
-    table = ResultTable(spark, str(tmp_path / "t"), "word string, n bigint")
+def summed(counts):
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def test_a_merge_that_failed_midway_leaves_the_table_as_it_was(spark, tmp_path):
+    def failing(word):
+        raise ValueError(word)
+
+    table = ResultTable(spark, str(tmp_path / "t"), "word string, n bigint", summed)
     one = spark.createDataFrame([("a", 1)], table.schema)
-    table.merge_batch(one, 0, lambda counts: counts)
-    (tmp_path / "t" / "version-0000000001" / "batches").mkdir(parents=True)
+    table.merge_batch(one, 0)
+    with pytest.raises(Exception, match="ValueError"):
+        table.merge_batch(one.select(F.udf(failing)("word").alias("word"), "n"), 1)
     assert rows(table.rows()) == Counter([("a", 1)])
-    for batch in (0, 1, 1, 2, 3, 4):
-        table.merge_batch(one, batch, lambda counts: counts.groupBy("word").agg(F.sum("n").alias("n")))
-    assert rows(table.rows()) == Counter([("a", 5)])
-    assert len(list((tmp_path / "t").glob("version-*/rows"))) == 3
+    assert table.batches() == [0]
+    (tmp_path / "t" / "states" / "000000000002.unfinished").write_text("")
+    table.merge_batch(one, 1)
+    assert rows(table.rows()) == Counter([("a", 2)])
+
+
+def test_the_cost_of_a_batch_does_not_follow_the_table(spark, tmp_path):
+    table = ResultTable(spark, str(tmp_path / "t"), "word string, n bigint", summed)
+    table.merge_batch(spark.range(1000).selectExpr("string(id) word", "1L n"), 100)
+    written, before = 0, set((tmp_path / "t" / "runs").glob("*/part-*"))
+    for batch in [*range(20), 7, 19]:
+        table.merge_batch(spark.createDataFrame([("5", 1), (f"new {batch}", 1)], table.schema), batch)
+        now = set((tmp_path / "t" / "runs").glob("*/part-*"))
+        written += sum(pq.read_metadata(f).num_rows for f in now - before)
+        before |= now
+    counts = {r.word: r.n for r in table.rows().collect()}
+    assert counts["5"] == 21 and counts["6"] == 1 and len(counts) == 1020
+    assert table.batches() == [*range(20), 100]
+    # The first thousand rows are written again once, not twenty times.
+    assert written < 1000 + 100
+    # Runs that are no longer needed are gone, but for the last few states' ones.
+    assert len(list((tmp_path / "t" / "runs").iterdir())) < 20
+
+
+def test_history_is_compacted_to_months(spark, tmp_path):
+    table = str(tmp_path / "history")
+    days = {dt.date(2026, 1, 30): "a b a", dt.date(2026, 1, 31): None, dt.date(2026, 2, 1): "b c", dt.date(2026, 4, 2): "a"}
+
+    def merge(found):
+        data = [(day, word) for day, word in found.items()]
+        word_history.merge_days(spark.createDataFrame(data, "day date, line string"), table, "day")
+
+    def months():
+        return {(str(r.month)[:7], r.word): (r.n_added, r.n_total) for r in word_history.months(spark, table).collect()}
+
+    merge(dict(list(days.items())[:2]))
+    assert months() == {("2026-01", "a"): (2, 2), ("2026-01", "b"): (1, 1)}
+    merge(dict(list(days.items())[2:]))
+    want = {("2026-01", "a"): (2, 2), ("2026-01", "b"): (1, 1), ("2026-02", "b"): (1, 2), ("2026-02", "c"): (1, 1),
+            ("2026-04", "a"): (1, 3)}
+    assert months() == want
+    for _ in range(2):
+        word_history.compact(spark, table)
+        assert months() == want
+    merge(days)
+    assert months() == want
+    assert rows(word_history.totals(spark, table)) == Counter([("a", 3), ("b", 2), ("c", 1)])
+    assert word_history.merged_days(spark, table) == sorted(days)
+    # A day that comes again with other lines replaces its earlier counts, also after compaction.
+    merge({dt.date(2026, 1, 30): "b d"})
+    assert months() == {("2026-01", "b"): (1, 1), ("2026-01", "d"): (1, 1), ("2026-02", "b"): (1, 2), ("2026-02", "c"): (1, 1),
+                        ("2026-04", "a"): (1, 1)}
 
 
 def test_word_streams_are_current_after_every_batch(spark, tmp_path):
