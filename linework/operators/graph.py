@@ -9,7 +9,7 @@ listed by a large part of the graph is spread over many tasks rather than expand
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.operators.latest import latest_per_key
@@ -149,3 +149,32 @@ def latest_lists(lists: DataFrame, key: str = "person",
                  order: tuple[str, ...] = ("arrived_at", "line_id")) -> DataFrame:
     """One row per ``key``: the list of its latest line (ties by the larger line id)."""
     return latest_per_key(lists, [key], list(order))
+
+
+def list_changes(lists: DataFrame) -> DataFrame:
+    """Whom each line of ``lists (line_id, person, friends, arrived_at)`` added to its person's list or removed.
+
+    A person's lines follow one another by ``arrived_at``, ties by ``line_id``; each replaces the list
+    before it, and the first starts from an empty one. Returns ``line_id, friend, person, arrived_at,
+    change``, with ``change`` either ``added`` or ``removed``. Repeated items and their order don't matter.
+    """
+    before = F.lag("friends", 1).over(Window.partitionBy("person").orderBy("arrived_at", "line_id"))
+    earlier = F.coalesce(before, F.array().cast("array<string>"))
+
+    def marked(items: Column, change: str) -> Column:
+        return F.transform(items, lambda friend: F.struct(friend.alias("friend"), F.lit(change).alias("change")))
+
+    changes = F.concat(marked(F.array_except("friends", "earlier"), "added"), marked(F.array_except("earlier", "friends"), "removed"))
+    return (lists.withColumn("earlier", earlier).select("line_id", "person", "arrived_at", F.explode(changes).alias("_c"))
+            .select("line_id", "_c.friend", "person", "arrived_at", "_c.change"))
+
+
+def link_differences(one: DataFrame, other: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Links ``(friend, person)`` that only one of two tables holds: ``friend, person, missing_from``.
+
+    ``names`` are those of the two tables. All links go through a single aggregation with a mark of
+    their table, so each is shuffled once, and repeated ones are merged before that.
+    """
+    marked = one.select("friend", "person", F.lit(1).alias("mark")).unionByName(other.select("friend", "person", F.lit(2).alias("mark")))
+    found = marked.groupBy("friend", "person").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low = high")
+    return found.select("friend", "person", F.when(F.col("low") == 1, names[1]).otherwise(names[0]).alias("missing_from"))

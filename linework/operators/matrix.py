@@ -7,10 +7,12 @@ a writer packs them into rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.components import stored
 from linework.operators.pairs import (
+    join_in_grid,
     pairs_within_groups,
     rows_per_task_partitions,
     spread_by_group,
@@ -74,7 +76,8 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
 
     Repeated cells all contribute; cells with a NULL label or value are skipped. The right
     factor is first summed per ``(k, j)`` and broadcast when it has at most
-    :data:`BROADCAST_CELLS_LIMIT` cells (otherwise the join shuffles both sides on ``k``).
+    :data:`BROADCAST_CELLS_LIMIT` cells. Otherwise both sides are shuffled on ``k``, and a label with
+    many cells is joined in a grid of blocks, each in a task of its own.
     The left cells are hash-partitioned by row label into enough tasks for the exact number
     of terms the join makes (a very long row is split by column label), so each row's terms
     are summed per ``(i, j)`` inside its task before anything is shuffled.
@@ -87,7 +90,8 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     left = _complete(a).select("i", F.col("j").alias("k"), _v().alias("x"))
     b = _complete(b)
     right = b.groupBy(F.col("i").alias("k"), "j").agg(F.sum(_v()).alias("y"))
-    stats = right.agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("j").alias("cols")).first()
+    columns = F.count_distinct("j") if dense else F.lit(0)
+    stats = right.agg(F.count(F.lit(1)).alias("cells"), columns.alias("cols")).first()
     if stats["cells"] <= BROADCAST_CELLS_LIMIT:
         r = F.broadcast(right)
         # Spread the left rows over enough tasks for the exact number of terms the join
@@ -97,16 +101,16 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
                  .join(right.groupBy("k").agg(F.count(F.lit(1)).alias("_nr")), "k")
                  .agg(F.sum(F.col("_nl") * F.col("_nr"))).first()[0] or 0)
         left = spread_by_group(left, ["i"], "k", rows_per_task_partitions(a.sparkSession, terms))
+        joined = left.join(r, "k")
     else:
-        r = right
-    term = F.col("x") * F.col("y")
+        joined = join_in_grid(left, right, "k", "i", "j")
+    cells = joined.groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("v"))
     if not dense:
-        return left.join(r, "k").groupBy("i", "j").agg(F.sum(term).alias("v"))
+        return cells
     # Every row gets each block of column labels once: the cells found there, and zeros for the rest.
     blocks = stats["cols"] // LABELS_PER_BLOCK + 1
     block = F.pmod(F.xxhash64("j"), F.lit(blocks)).alias("_b")
     labels = b.select("j").distinct().groupBy(block).agg(F.collect_list("j").alias("_all"))
-    cells = left.join(r, "k").groupBy("i", "j").agg(F.sum(term).alias("v"))
     numbers = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
     every = left.select("i").distinct().select("i", F.explode(numbers).alias("_b"))
     parts = (cells.select("i", block, F.struct("j", "v").alias("_c"))
@@ -140,3 +144,17 @@ def cross_product(a: DataFrame) -> DataFrame:
     both = off.select(F.explode(F.array(F.struct("j", "l", "v"), F.struct(
         F.col("l").alias("j"), F.col("j").alias("l"), "v"))).alias("_c")).select("_c.*")
     return diagonal.unionByName(both)
+
+
+def row_recommendations(a: DataFrame, k: int = 10) -> DataFrame:
+    """For each row, up to ``k`` columns that it lacks and that go best with its cells: ``i, rank, j, score``.
+
+    The score of a column is the row's cell in ``A x (transpose(A) x A)``: it adds up how often the column
+    goes together with each of the row's columns, weighted by the row's values. Columns that never share
+    a row with one of the row's columns are no candidates; negative scores are. Ties go to the smaller label.
+    """
+    a = _complete(a).select("i", "j", "v")
+    together = stored(cross_product(a).select(F.col("j").alias("i"), F.col("l").alias("j"), "v"), "column-products")
+    scores = multiply(a, together, dense=False).join(a.select("i", "j").distinct(), ["i", "j"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("i").orderBy(F.desc("v"), "j"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= k).select("i", "rank", "j", F.col("v").alias("score"))

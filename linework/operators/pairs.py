@@ -32,6 +32,8 @@ DEFAULT_BLOCK_SIZE = 1024
 HUB_BROADCAST_LIMIT = 2_000_000
 # Pair rows one join task should produce; the join's partition count follows from it.
 PAIRS_PER_TASK = 4_000_000
+# Beyond so many tasks, each one produces more rows instead: every task costs the scheduler and the shuffle.
+MOST_PARTITIONS = 20_000
 
 
 def _pair_stats(sizes: DataFrame, n: str, block_size: int):
@@ -44,9 +46,10 @@ def _pair_stats(sizes: DataFrame, n: str, block_size: int):
 
 def rows_per_task_partitions(spark, rows: int) -> int:
     """Partitions for a step producing ``rows`` rows: at least the shuffle default, and
-    enough that no task produces much more than :data:`PAIRS_PER_TASK` rows."""
+    enough that no task produces much more than :data:`PAIRS_PER_TASK` rows, up to
+    :data:`MOST_PARTITIONS`."""
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, -(-rows // PAIRS_PER_TASK))
+    return max(base, min(-(-rows // PAIRS_PER_TASK), MOST_PARTITIONS))
 
 
 # Rows of one group that one task takes before the group is split over several tasks.
@@ -176,3 +179,30 @@ def pairs_within_arrays(rows: DataFrame, array_col: str, key_cols: Sequence[str]
                                 rows_per_task_partitions(spark, stats["long"]))
     spread = spread.select(*keys, F.col("a__e").alias("a"), F.col("b__e").alias("b"))
     return in_place.unionByName(spread)
+
+
+def join_in_grid(left: DataFrame, right: DataFrame, key: str, left_spread: str, right_spread: str,
+                 block_rows: int | None = None) -> DataFrame:
+    """``left`` joined with ``right`` on ``key``, heavy keys spread over a grid of tasks.
+
+    A key with n rows on the left and m on the right gives n * m rows, all in one task of a plain join.
+    Here its left rows are dealt to ceil(n / block_rows) parts by a hash of ``left_spread`` and its right
+    rows to parts by ``right_spread``, and every pair of parts is joined under a key of its own. ``key`` is the only common column.
+    """
+    block_rows = block_rows or DEFAULT_BLOCK_SIZE
+    counts = [side.groupBy(key).agg(F.count(F.lit(1)).alias(name)) for side, name in ((left, "_n"), (right, "_m"))]
+    both = counts[0].join(counts[1], key)
+    heavy = (F.col("_n") > block_rows) | (F.col("_m") > block_rows)
+    stats = both.agg(F.sum(F.col("_n") * F.col("_m")).alias("rows"), F.count_if(heavy).alias("heavy")).first()
+    grid = both.where(heavy).select(key, *[F.ceil(F.col(n) / block_rows).alias(p) for n, p in (("_n", "_p"), ("_m", "_q"))])
+    grid = F.broadcast(grid) if stats["heavy"] <= HUB_BROADCAST_LIMIT else grid
+
+    def dealt(side: DataFrame, spread: str, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        parts = side.join(grid, key, "left").fillna(1, ["_p", "_q"])
+        return parts.select(*side.columns, F.pmod(F.xxhash64(spread), own[0]).alias(own[1]),
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other[0]) - 1)).alias(other[1]))
+
+    keys, partitions = [key, "_s", "_t"], rows_per_task_partitions(left.sparkSession, stats["rows"] or 0)
+    x = dealt(left, left_spread, ("_p", "_s"), ("_q", "_t")).repartition(partitions, *keys)
+    y = dealt(right, right_spread, ("_q", "_t"), ("_p", "_s")).repartition(partitions, *keys)
+    return x.join(y.hint("merge"), keys).drop("_s", "_t")

@@ -201,6 +201,17 @@ def common_friends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_back(spark, out)
 
 
+def friend_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom each friend-list line added to its person's list or removed from it."""
+    return graph.list_changes(_friend_lists(spark, tables_dir, keep=("arrived_at",)))
+
+
+def follower_export_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follower links that only the friend lists or only the follower lists hold."""
+    followers = _follower_lists(spark, tables_dir).select("friend", F.explode("persons").alias("person"))
+    return graph.link_differences(_edges(spark, tables_dir), followers, ("friend_lists", "follower_lists"))
+
+
 def _before_last_week(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Friend-list lines that arrived before the last seven days of arrivals, and the others."""
     lines = read_table(spark, tables_dir, "friend_lists")

@@ -149,3 +149,20 @@ triangles AS (SELECT x.a AS id, count(*) AS n FROM links x
 SELECT id, n_links, coalesce(n, 0) AS n_triangles,
        CASE WHEN n_links > 1 THEN coalesce(n, 0) / (n_links * (n_links - 1) / 2) END AS cohesion
 FROM counts LEFT JOIN triangles USING (id)"""
+
+FRIEND_LIST_CHANGES_SQL = f"""WITH {_LISTS},
+steps AS (SELECT *, row_number() OVER w AS step, lead(line_id) OVER w AS next_line, lead(arrived_at) OVER w AS next_at
+          FROM lists WINDOW w AS (PARTITION BY person ORDER BY arrived_at, line_id)),
+items AS (SELECT DISTINCT person, unnest(friends) AS friend, step, line_id, arrived_at, next_line, next_at FROM steps)
+SELECT line_id, friend, person, arrived_at, 'added' AS change FROM items i
+WHERE NOT EXISTS (SELECT 1 FROM items e WHERE e.person = i.person AND e.friend = i.friend AND e.step = i.step - 1)
+UNION ALL
+SELECT next_line, friend, person, next_at, 'removed' FROM items i
+WHERE next_line IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM items e WHERE e.person = i.person AND e.friend = i.friend AND e.step = i.step + 1)"""
+
+FOLLOWER_EXPORT_DIFFERENCES_SQL = f"""WITH {_LISTS}, {_EDGES}, {_FOLLOWERS},
+one AS (SELECT friend, person FROM edges), other AS (SELECT friend, unnest(persons) AS person FROM followers)
+SELECT *, 'follower_lists' AS missing_from FROM (SELECT * FROM one EXCEPT SELECT * FROM other)
+UNION ALL
+SELECT *, 'friend_lists' FROM (SELECT * FROM other EXCEPT SELECT * FROM one)"""

@@ -35,6 +35,11 @@ def _read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
+def row_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each row of the left matrix, the ten columns it lacks that go best with its cells."""
+    return matrix.row_recommendations(_cells(_left(spark, tables_dir)))
+
+
 def parse_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of the left matrix; malformed lines are stored in a quarantine table."""
     parsed = _parse(read_table(spark, tables_dir, "matrix_rows"))

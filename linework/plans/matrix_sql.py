@@ -98,3 +98,10 @@ FROM b GROUP BY j"""
 MATRIX_PRODUCT_JOB_SQL = f"""WITH {_A}, {_B}, {_DENSE}
 SELECT i || chr(9) || string_agg(j || '_' || CAST(v AS VARCHAR), ',' ORDER BY j) AS line
 FROM dense GROUP BY i"""
+
+ROW_RECOMMENDATIONS_SQL = f"""WITH {_A},
+together AS (SELECT x.j AS k, y.j, sum(x.v * y.v) AS v FROM a x JOIN a y ON x.i = y.i GROUP BY 1, 2),
+scores AS (SELECT a.i, g.j, sum(a.v * g.v) AS score FROM a JOIN together g ON a.j = g.k GROUP BY 1, 2)
+SELECT i, CAST(row_number() OVER (PARTITION BY i ORDER BY score DESC, j) AS INTEGER) AS rank, j, CAST(score AS BIGINT) AS score
+FROM scores s WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.i = s.i AND a.j = s.j)
+QUALIFY rank <= 10"""

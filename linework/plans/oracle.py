@@ -35,6 +35,7 @@ def oracle_queries() -> dict[str, str]:
         "streaming_word_count": t.WORD_COUNT_SQL,
         "incremental_word_count_merge": t.WORD_COUNT_SQL,
         "streaming_hourly_word_count": t.HOURLY_WORD_COUNT_SQL,
+        "word_count_history": t.WORD_COUNT_HISTORY_SQL,
         "word_bigrams": t.WORD_BIGRAMS_SQL,
         "parse_friend_lists": g.PARSE_FRIEND_LISTS_SQL,
         "parse_follower_lists": g.PARSE_FOLLOWER_LISTS_SQL,
@@ -52,6 +53,8 @@ def oracle_queries() -> dict[str, str]:
         "top_common_friend_pairs": g.TOP_COMMON_FRIEND_PAIRS_SQL,
         "friend_recommendations": g.FRIEND_RECOMMENDATIONS_SQL,
         "mutual_friendships": g.MUTUAL_FRIENDSHIPS_SQL,
+        "friend_list_changes": g.FRIEND_LIST_CHANGES_SQL,
+        "follower_export_differences": g.FOLLOWER_EXPORT_DIFFERENCES_SQL,
         "friend_triangles": g.FRIEND_TRIANGLES_SQL,
         "list_size_histogram": g.LIST_SIZE_HISTOGRAM_SQL,
         "pair_row_totals": g.PAIR_ROW_TOTALS_SQL,
@@ -73,6 +76,7 @@ def oracle_queries() -> dict[str, str]:
         "multiply_sparse": m.MULTIPLY_SPARSE_SQL,
         "row_dot_products": m.ROW_DOT_PRODUCTS_SQL,
         "cross_product": m.CROSS_PRODUCT_SQL,
+        "row_recommendations": m.ROW_RECOMMENDATIONS_SQL,
         "supplier_size_product": m.SUPPLIER_SIZE_PRODUCT_SQL,
         "export_matrix_rows": m.EXPORT_MATRIX_ROWS_SQL,
         "transpose_matrix_job": m.TRANSPOSE_MATRIX_JOB_SQL,

@@ -137,3 +137,11 @@ FROM (SELECT t, unnest(range(1, len(t))) AS k
       FROM (SELECT {_TOKENS} AS t FROM corpus_lines WHERE line IS NOT NULL))
 GROUP BY 1, 2
 """
+
+WORD_COUNT_HISTORY_SQL = f"""
+WITH months AS (SELECT CAST(date_trunc('month', timezone('UTC', arrived_at)) AS DATE) AS month, unnest({_TOKENS}) AS word
+                FROM corpus_lines)
+SELECT month, word, CAST(count(*) AS BIGINT) AS n_added,
+       CAST(sum(count(*)) OVER (PARTITION BY word ORDER BY month) AS BIGINT) AS n_total
+FROM months GROUP BY month, word
+"""
