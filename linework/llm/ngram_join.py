@@ -4,14 +4,19 @@ Documents are sorted into tiles, and only documents that share a tile are compar
 to a band of set sizes and to one of the parts into which the shingles are dealt by their hashes;
 it holds the documents that have the very same shingles in that part. Two documents with a Jaccard
 similarity of 0.8 differ in so few shingles that many of the 40 parts hold none of the
-differences: on average 20 or more, so the chance that a link shares no tile is about one in a
-billion. Passages that many documents have in common don't fill tiles, as the rest of a part differs.
+differences, on average 19 or more.
+
+Passages that many documents have in common may fill a part of their own, and so a tile. As linked
+documents share many tiles, each document leaves the few most crowded ones that it can do without:
+up to :data:`SPARE_TILES`, and for small sets as many as certainly leave a common one. A link is lost if
+it shares no other tile. At the very limit of similarity, the chance of that is about one in two million.
 
 Inside a tile, the number of bits in which two hashed bitmaps differ is a lower bound of the number
 of shingles in which the sets differ. Pairs that may still be similar get their sorted shingle
 arrays intersected exactly. As the result is groups, pairs that are already connected are left out:
 first each document is compared with one member of each other group that it shares tiles with,
-again and again while groups merge, and then every pair of documents that remains between groups.
+again and again while groups merge, and then every pair of documents that remains between groups, in
+the first tile that it shares. Crowded tiles are compared in blocks by many tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 
 from linework.llm.shingles import mix, shingle_sets
 from linework.operators.components import connected_components, stored
+from linework.operators.pairs import join_in_grid
 
 PARTS = 40
 #: Shingles in a part of the largest set of a band.
@@ -34,7 +40,9 @@ PART_SHINGLES = 3
 BROADCAST_IDS = 2_000_000
 BITMAP_WORDS = 16
 SIMILAR_PERCENT = 80
-_PROFILE = "doc_id long, n long, node long, bits array<long>, tiles array<long>"
+#: Crowded tiles that a document leaves; similar ones share about 19 of 40.
+SPARE_TILES = 4
+_PROFILE = "doc_id long, text_key long, n long, node long, bits array<long>, tiles array<array<long>>"
 
 
 def _tiles(hashes: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, band: np.ndarray) -> list[np.ndarray]:
@@ -53,41 +61,42 @@ def _tiles(hashes: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, band: np.n
     return [keys[i * PARTS:(i + 1) * PARTS][filled[i * PARTS:(i + 1) * PARTS]] for i in range(len(sizes))]
 
 
+def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A hash of each whole set, so that equal sets are one node."""
+    return pa.array([int.from_bytes(hashlib.blake2b(hashes[a:b].tobytes(), digest_size=8).digest(), "little", signed=True)
+                     for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+
+
 def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each ``doc_id, text``: set size, a hash of the whole set, its bitmap and its tiles."""
+    """For each ``doc_id, text_key, text``: set size, a hash of the whole set, its bitmap, and its tiles by band."""
     for batch in batches:
         at = 0
-        for hashes, bounds in shingle_sets(batch.column(1)):
+        for hashes, bounds in shingle_sets(batch.column(2)):
             with np.errstate(over="ignore"):
                 sizes = np.diff(bounds)
                 band = np.frexp(np.maximum(sizes, 1))[1] - 1
                 # A set close to the next band's sizes may be similar to a set there.
                 above = np.where(10 * sizes >= 8 * (2 << band), band + 1, -1)
-                tiles = [np.r_[a, b] for a, b in zip(_tiles(hashes, bounds, sizes, np.where(sizes > 0, band, -1)),
+                tiles = [[a, b] for a, b in zip(_tiles(hashes, bounds, sizes, np.where(sizes > 0, band, -1)),
                                                      _tiles(hashes, bounds, sizes, above))]
                 width = 64 * BITMAP_WORDS
                 bit = np.repeat(np.arange(len(sizes)), sizes) * width + (hashes >> np.uint64(40)).astype(np.int64) % width
                 odd = np.bincount(bit, minlength=len(sizes) * width).astype(np.uint8) & 1
                 bits = np.packbits(odd.reshape(-1, width), axis=1, bitorder="little").view(np.int64)
-            node = [int.from_bytes(hashlib.blake2b(hashes[a:b].tobytes(), digest_size=8).digest(), "little", signed=True)
-                    for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(node, pa.int64()),
-                 pa.array(list(bits), pa.list_(pa.int64())), pa.array(tiles, pa.list_(pa.int64()))],
-                ["doc_id", "n", "node", "bits", "tiles"])
+                [*(c.slice(at, len(sizes)) for c in batch.columns[:2]), pa.array(sizes, pa.int64()), _nodes(hashes, bounds),
+                 pa.array(list(bits), pa.list_(pa.int64())), pa.array(tiles, pa.list_(pa.list_(pa.int64())))],
+                ["doc_id", "text_key", "n", "node", "bits", "tiles"])
             at += len(sizes)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``node, shingles`` of each text: the hash of its set and the sorted hashes themselves."""
     for batch in batches:
-        at = 0
-        for hashes, bounds in shingle_sets(batch.column(1)):
-            n = len(bounds) - 1
+        for hashes, bounds in shingle_sets(batch.column(0)):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, n), pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+                [_nodes(hashes, bounds), pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
                 ["node", "shingles"])
-            at += n
 
 
 def _intersections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,24 +120,35 @@ def _may_link(n: Column, m: Column, bits: str, other: str) -> Column:
     return 100 * common >= SIMILAR_PERCENT * (n + m - common)
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """For every row of ``docs (doc_id, text)``: ``doc_id, n_shingles, component_id``.
+def _needed_tiles(nodes: DataFrame) -> DataFrame:
+    """``node, tile``: the tiles in which at least two nodes meet, without those that a node can do without."""
+    every = nodes.select("node", "n", F.posexplode("tiles").alias("band", "tiles")).select(
+        "node", "n", "band", F.size("tiles").alias("k"), F.explode("tiles").alias("tile"))
+    crowds = every.groupBy("tile").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    # A quarter of a set's size is the most in which a similar set can differ from it.
+    spare = F.greatest(F.col("k") - F.floor(F.col("n") / 4) - 1, F.when(F.col("n") >= 2 * PARTS, SPARE_TILES).otherwise(0))
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("crowd"), F.col("tile"))), asc=False)
+    kept = (every.join(crowds, "tile").groupBy("node", "band").agg(ordered.alias("tiles"), F.first(spare).alias("spare"))
+            .select("node", F.explode(F.slice("tiles", F.col("spare").cast("int") + 1, F.size("tiles"))).alias("t"))
+            .select("node", "t.tile"))
+    kept = stored(kept, "needed-tiles")
+    shared = kept.groupBy("tile").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return stored(kept.join(shared.select("tile"), "tile"), "shared-tiles")
 
-    ``component_id`` is the smallest id among the documents that can be reached by links, itself
-    included; documents link if their shingle sets have a Jaccard similarity of at least 0.8. A text
-    without words, or NULL, links with nothing. Documents with the same set always link. Rows that
-    repeat an id are taken as separate texts that share the id. A NULL id is never the smallest.
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n, group, component_id`` of every row; ``text_key`` is a hash of the text.
+
+    ``group`` tells apart groups whose smallest ids are equal. Rows without words have none.
     """
-    profile = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profiles, _PROFILE), "shingle-profiles")
+    given = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    profile = stored(given.mapInArrow(profiles, _PROFILE), "shingle-profiles")
     filled = profile.where("n > 0")
-    # Tiles in which at least two different sets meet.
-    cells = filled.select("node", F.explode("tiles").alias("tile"))
-    shared = cells.groupBy("tile").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("tile")
-    cells = stored(cells.join(shared, "tile").distinct(), "shared-tiles")
     bits = F.struct(*[F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(BITMAP_WORDS)])
-    nodes = stored(filled.join(cells.select("node").distinct(), "node", "left_semi")
-                   .groupBy("node").agg(F.min(F.struct("doc_id", "n", bits.alias("bits"))).alias("s"))
-                   .select("node", "s.*"), "candidates")
+    # A copy with an id is preferred to fetch the text by.
+    nodes = stored(filled.groupBy("node").agg(F.min_by(F.struct("doc_id", "n", bits.alias("bits"), "tiles"), F.struct(
+        F.col("doc_id").isNull(), "doc_id")).alias("s")).select("node", "s.*"), "shingle-sets")
+    cells = _needed_tiles(nodes)
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of nodes that are similar enough, by their bitmaps and then their sets."""
@@ -136,17 +156,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         right = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("bits").alias("other_bits"))
         near = stored(pairs.join(left, "a").join(right, "b").where(
             _may_link(F.col("n"), F.col("m"), "bits", "other_bits")).select("a", "b"), "near-pairs")
-        needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id", "node")
-        needed = stored(needed, "needed-sets")
-        ids = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
-        sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").select("node", "text")
-                      .mapInArrow(_sets, "node long, shingles binary"), "shingle-sets")
+        needed = stored(near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id", "node"),
+                        "needed-sets")
+        ids = needed.select("doc_id").distinct()
+        ids = F.broadcast(ids) if needed.count() <= BROADCAST_IDS else ids
+        # Texts that share an id, or have none, are told apart by the hash of their set.
+        texts = given.join(ids, given.doc_id.eqNullSafe(ids.doc_id), "left_semi").select("text")
+        sets = stored(texts.mapInArrow(_sets, "node long, shingles binary").join(needed.select("node"), "node", "left_semi"), "sets")
         return stored(near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                       .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
                       .mapInArrow(_intersections, "a long, b long"), "similar-pairs")
 
     labels = nodes.select("node", F.col("node").alias("component"))
-    links = labels.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     exhausted = False
     while not exhausted:
         members = cells.join(labels, "node")
@@ -164,24 +185,43 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
         found = linked(near)
         if found.isEmpty():
-            facts = members.join(nodes.select("node", "n", "bits"), "node")
-            other = facts.select("tile", F.col("node").alias("b"), F.col("n").alias("m"),
-                                 F.col("bits").alias("other_bits"), F.col("component").alias("other"))
-            rest = facts.join(other, "tile").where(F.col("component") < F.col("other")).where(
-                _may_link(F.col("n"), F.col("m"), "bits", "other_bits"))
-            found = linked(rest.select(F.col("node").alias("a"), "b").distinct())
+            found = linked(_remaining_pairs(members, nodes))
             exhausted = True
-        links = links.unionByName(found)
-        merged = connected_components(links)
-        labels = stored(nodes.select("node").join(merged, "node", "left")
-                        .select("node", F.coalesce("component", "node").alias("component")), "groups")
-    # A set's documents and its group, and then the smallest id in the group.
-    group = F.coalesce("component", "node")
-    grouped = stored(filled.select("doc_id", "n", "node").join(labels, "node", "left").select("doc_id", "n", group.alias("group")), "grouped")
+        ends = [labels.select(F.col("node").alias(c), F.col("component").alias(c + c)) for c in "ab"]
+        merged = connected_components(found.join(ends[0], "a").join(ends[1], "b").select(F.col("aa").alias("a"), F.col("bb").alias("b")))
+        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+        labels = stored(labels.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "groups")
+    grouped = stored(filled.select("doc_id", "text_key", "n", "node").join(labels, "node")
+                     .select("doc_id", "text_key", "n", F.col("component").alias("group")), "grouped")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")).where("size > 1")
     result = grouped.join(smallest, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
-    return result.unionByName(profile.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))
+        "doc_id", "text_key", "n", "group", F.coalesce("component_id", "doc_id").alias("component_id"))
+    alone = profile.where("n = 0").select("doc_id", "text_key", "n", F.lit(None).cast("long").alias("group"), F.col("doc_id").alias("component_id"))
+    return result.unionByName(alone)
+
+
+def _remaining_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different groups that share a tile and may be similar, each from its first common tile."""
+    tiles = members.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
+    facts = members.join(nodes.select("node", "n", "bits").join(tiles, "node"), "node")
+    left = facts.select("tile", F.col("node").alias("a"), "n", "bits", "tiles", "component")
+    right = facts.select("tile", F.col("node").alias("b"), F.col("n").alias("m"), F.col("bits").alias("other_bits"),
+                         F.col("tiles").alias("other_tiles"), F.col("component").alias("other"))
+    pairs = join_in_grid(left, right, "tile", "a", "b").where(
+        (F.col("component") < F.col("other")) & _may_link(F.col("n"), F.col("m"), "bits", "other_bits")
+        & (F.array_min(F.array_intersect("tiles", "other_tiles")) == F.col("tile")))
+    return pairs.select("a", "b")
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """For every row of ``docs (doc_id, text)``: ``doc_id, n_shingles, component_id``.
+
+    ``component_id`` is the smallest id among the documents that can be reached by links, itself
+    included; documents link if their shingle sets have a Jaccard similarity of at least 0.8. A text
+    without words, or NULL, links with nothing. Documents with the same set always link. Rows that
+    repeat an id are taken as separate texts that share the id. A NULL id is never the smallest.
+    """
+    return _grouped(docs).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
 def similar_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,10 +230,15 @@ def similar_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest in their group of similar documents.
+    """One row of ``docs`` for each group of similar documents: that with the smallest id.
 
-    Rows without an id stay.
+    If several texts share this id, that with the smallest hash stays. Rows without an id stay, as do
+    rows without words. Rows that are equal in id and text stay or go together.
     """
-    groups = similar_groups(docs)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    groups = stored(_grouped(docs).where("doc_id IS NOT NULL AND n > 0"), "near-duplicates")
+    row = F.struct(F.col("doc_id").alias("id"), "text_key")
+    best = groups.groupBy("group").agg(F.min(row).alias("best"))
+    gone = groups.join(best, "group").where(row != F.col("best")).select(row.alias("dropped")).distinct()
+    # A join on an expression leaves the columns of docs alone, whatever their names are.
+    row = F.struct(docs["doc_id"].cast("long").alias("id"), F.xxhash64(docs["text"]).alias("text_key"))
+    return docs.join(gone, row == gone["dropped"], "left_anti")
