@@ -42,13 +42,12 @@ def contraction_steps(links: DataFrame) -> list[DataFrame]:
         ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
         both = links.select(F.explode(ends).alias("ends")).select("ends.*")
         lowest = both.groupBy("a").agg(F.min(_ranked("b", len(steps))).alias("near"))
-        hooks = stored(lowest.select(F.col("a").alias("node"), F.least("near", _ranked("a", len(steps))).node.alias("parent")), "hooks")
-        above = small_side(hooks.select(F.col("node").alias("parent"), F.col("parent").alias("into")))
+        hooks = lowest.select(F.col("a").alias("node"), F.least("near", _ranked("a", len(steps))).node.alias("parent"))
+        above = hooks.select(F.col("node").alias("parent"), F.col("parent").alias("into"))
         merged = stored(hooks.join(above, "parent").select("node", "into"), "merged-nodes")
         steps.append(merged)
-        side = small_side(merged)
-        moved = (links.join(side.select(F.col("node").alias("a"), F.col("into").alias("x")), "a")
-                 .join(side.select(F.col("node").alias("b"), F.col("into").alias("y")), "b"))
+        moved = (links.join(merged.select(F.col("node").alias("a"), F.col("into").alias("x")), "a")
+                 .join(merged.select(F.col("node").alias("b"), F.col("into").alias("y")), "b"))
         links = stored(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
     return steps
 
@@ -64,13 +63,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     groups = None
     for merged in reversed(contraction_steps(edges)):
         if groups is not None:
-            later = small_side(groups.withColumnRenamed("node", "into"))
+            later = groups.withColumnRenamed("node", "into")
             merged = merged.join(later, "into", "left").select("node", F.coalesce("group", "into").alias("into"))
         groups = stored(merged.select("node", F.col("into").alias("group")), "groups")
     alone = edges.where("a = b").select(F.col("a").alias("node")).distinct()
     if groups is None:
         return alone.select("node", F.col("node").alias("component"))
-    smallest = small_side(groups.groupBy("group").agg(F.min("node").alias("component")))
+    smallest = groups.groupBy("group").agg(F.min("node").alias("component"))
     linked = groups.join(smallest, "group").select("node", "component")
     alone = alone.join(groups.select("node"), "node", "left_anti")
     return linked.unionByName(alone.select("node", F.col("node").alias("component")))
