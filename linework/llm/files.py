@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Bytes that a task reads, in one range or several.
+TASK_BYTES = 64 << 20
+
+
 @contextmanager
 def new_file(folder: str, suffix: str) -> Iterator[tuple[str, object]]:
     """A new file for this task attempt: its path and an output stream.
@@ -44,4 +48,7 @@ def byte_ranges(files: DataFrame, size: int) -> DataFrame:
     ranges = (files.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0), last)).alias("block"))
               .select("path", "block", (F.col("block") * size).alias("start"),
                       F.least((F.col("block") + 1) * size, "length").alias("end")))
-    return ranges.repartition("path", "block")
+    # The table is tiny next to what its rows stand for. Only a numbered repartition isn't merged into one task.
+    n, total = files.where("length > 0").agg(F.sum(last + 1), F.sum("length")).first()
+    tasks = max((total or 0) // TASK_BYTES, 2 * files.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(max(min(int(n or 0), tasks), 1), "path", "block")

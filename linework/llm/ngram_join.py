@@ -15,7 +15,7 @@ Inside a tile, the number of bits in which two hashed bitmaps differ is a lower
 of shingles in which the sets differ. Pairs that may still be similar get their sorted shingle
 arrays intersected exactly. As the result is groups, pairs that are already connected are left out:
 first each document is compared with one member of each other group that it shares tiles with,
-again and again while groups merge, and then every pair of documents that remains between groups, in
+again and again while many groups merge, and then every pair of documents that remains between groups, in
 the first tile that it shares. Crowded tiles are compared in blocks by many tasks.
 """
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +169,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
                       .mapInArrow(_intersections, "a long, b long"), "similar-pairs")
 
     labels = nodes.select("node", F.col("node").alias("component"))
+    links: list[DataFrame] = []
     exhausted = False
     while not exhausted:
         members = cells.join(labels, "node")
@@ -180,19 +182,21 @@ def _grouped(docs: DataFrame) -> DataFrame:
         leaders = members.groupBy("tile").agg(F.min(one).alias("first"), F.max(one).alias("last")).select(
             "tile", F.explode(F.array("first", "last")).alias("t")).select(
             "tile", F.col("t.component").alias("other"), F.col("t.node").alias("b"))
-        near = (members.join(leaders, "tile").where(F.col("component") != F.col("other"))
+        near = stored(members.join(leaders, "tile").where(F.col("component") != F.col("other"))
                 .groupBy(F.col("node").alias("a"), "other", "b").count()
-                .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
+                .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"), "leader-pairs")
         found = linked(near)
-        if found.isEmpty():
+        if 10 * found.count() < near.count():
+            # Most groups that touch are apart for good, so all that remains is compared at once.
+            links.append(found)
             found = linked(_remaining_pairs(members, nodes))
             exhausted = True
-        ends = [labels.select(F.col("node").alias(c), F.col("component").alias(c + c)) for c in "ab"]
-        merged = connected_components(found.join(ends[0], "a").join(ends[1], "b").select(F.col("aa").alias("a"), F.col("bb").alias("b")))
-        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
-        labels = stored(labels.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "groups")
-    grouped = stored(filled.select("doc_id", "text_key", "n", "node").join(labels, "node")
-                     .select("doc_id", "text_key", "n", F.col("component").alias("group")), "grouped")
+        links.append(found)
+        # These labels only save comparisons, so neighbours of neighbours are enough.
+        labels = stored(_relabelled(labels, found), "labels")
+    groups = connected_components(reduce(DataFrame.unionByName, links)) if links else labels
+    grouped = stored(filled.select("doc_id", "text_key", "n", "node").join(groups, "node", "left")
+                     .select("doc_id", "text_key", "n", F.coalesce("component", "node").alias("group")), "grouped")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")).where("size > 1")
     result = grouped.join(smallest, "group", "left").select(
         "doc_id", "text_key", "n", "group", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -200,6 +204,17 @@ def _grouped(docs: DataFrame) -> DataFrame:
     return result.unionByName(alone)
 
 
+def _relabelled(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``labels (node, component)`` after merging each component into the smallest within two links of it."""
+    a, b = (labels.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component")) for c in "ab")
+    ends = pairs.join(a, "a").join(b, "b").select(F.explode(F.array(
+        F.struct(F.col("a_component").alias("x"), F.col("b_component").alias("y")),
+        F.struct(F.col("b_component").alias("x"), F.col("a_component").alias("y")))).alias("e")).select("e.*")
+    once = stored(ends.groupBy("x").agg(F.least("x", F.min("y")).alias("y")), "merged-labels")
+    twice = once.join(once.select(F.col("x").alias("y"), F.col("y").alias("into")), "y").select(F.col("x").alias("component"), "into")
+    return labels.join(twice, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+
+
 def _remaining_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different groups that share a tile and may be similar, each from its first common tile."""
     tiles = members.groupBy("node").agg(F.collect_list("tile").alias("tiles"))

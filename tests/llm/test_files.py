@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from linework.llm.files import list_files
+from linework.llm.files import byte_ranges, list_files
 from linework.llm.token_counts import count_tokens
 from linework.llm.warc import read_archives, write_archives
 
@@ -51,3 +51,10 @@ def test_token_counts_over_block_borders(spark, tmp_path):
     counts = count_tokens(list_files(spark, str(tmp_path)), 0, block_bytes=64).collect()
     assert {(r.path[-1], r.position): r.n_tokens for r in counts} == expected
     assert len(counts) == len(expected)
+
+
+def test_ranges_are_read_by_many_tasks(spark):
+    files = spark.createDataFrame([("a", 1000), ("b", 0), ("c", 5)], "path string, length long")
+    ranges = byte_ranges(files, 10)
+    assert ranges.count() == 101
+    assert ranges.selectExpr("spark_partition_id() task").distinct().count() > 3
