@@ -10,11 +10,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_recorders: list[list[str]] = []
+
 
 def build_session(app_name: str = "linework", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -57,7 +60,28 @@ def scratch_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing location under the scratch root."""
-    return f"{scratch_root(spark)}/linework/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch_root(spark)}/linework/{name}-{uuid.uuid4().hex[:12]}"
+    for paths in _recorders:
+        paths.append(path)
+    return path
+
+
+@contextmanager
+def recorded_paths() -> Iterator[list[str]]:
+    """A list of the scratch locations given out inside the block, to delete them when they are no longer read."""
+    paths: list[str] = []
+    _recorders.append(paths)
+    try:
+        yield paths
+    finally:
+        _recorders[:] = [other for other in _recorders if other is not paths]
+
+
+def delete_recorded(spark: SparkSession, paths: list[str]) -> None:
+    """Delete locations recorded by :func:`recorded_paths` and empty the list."""
+    while paths:
+        files, name = file_system(spark, paths[-1])
+        files.delete(name(paths.pop()), True)
 
 
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, Callable[[str], JavaObject]]:
