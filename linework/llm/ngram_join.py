@@ -151,8 +151,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
         F.col("doc_id").isNull(), "doc_id")).alias("s")).select("node", "s.*"), "shingle-sets")
     cells = _needed_tiles(nodes)
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` of nodes that are similar enough, by their bitmaps and then their sets."""
+    def linked(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs ``a, b`` of nodes that may be similar by their bitmaps, and those that are by their sets."""
         left = nodes.select(F.col("node").alias("a"), "n", "bits")
         right = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("bits").alias("other_bits"))
         near = stored(pairs.join(left, "a").join(right, "b").where(
@@ -164,9 +164,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
         # Texts that share an id, or have none, are told apart by the hash of their set.
         texts = given.join(ids, given.doc_id.eqNullSafe(ids.doc_id), "left_semi").select("text")
         sets = stored(texts.mapInArrow(_sets, "node long, shingles binary").join(needed.select("node"), "node", "left_semi"), "sets")
-        return stored(near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                      .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-                      .mapInArrow(_intersections, "a long, b long"), "similar-pairs")
+        return near, stored(near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+                            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+                            .mapInArrow(_intersections, "a long, b long"), "similar-pairs")
 
     labels = nodes.select("node", F.col("node").alias("component"))
     links: list[DataFrame] = []
@@ -182,14 +182,14 @@ def _grouped(docs: DataFrame) -> DataFrame:
         leaders = members.groupBy("tile").agg(F.min(one).alias("first"), F.max(one).alias("last")).select(
             "tile", F.explode(F.array("first", "last")).alias("t")).select(
             "tile", F.col("t.component").alias("other"), F.col("t.node").alias("b"))
-        near = stored(members.join(leaders, "tile").where(F.col("component") != F.col("other"))
+        near = (members.join(leaders, "tile").where(F.col("component") != F.col("other"))
                 .groupBy(F.col("node").alias("a"), "other", "b").count()
-                .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"), "leader-pairs")
-        found = linked(near)
-        if 10 * found.count() < near.count():
+                .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
+        compared, found = linked(near)
+        if 10 * found.count() <= compared.count():
             # Most groups that touch are apart for good, so all that remains is compared at once.
             links.append(found)
-            found = linked(_remaining_pairs(members, nodes))
+            found = linked(_remaining_pairs(members, nodes))[1]
             exhausted = True
         links.append(found)
         # These labels only save comparisons, so neighbours of neighbours are enough.
