@@ -115,13 +115,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_token: int = END_TOKEN)
     Returns a row for each piece of a document: ``doc_id``; ``start``, the document's tokens before
     the piece; ``length``; ``ids``, little-endian unsigned 32-bit; ``doc_tokens``, the document's
     tokens with the end token; ``sequence_id``; and ``offset``, the place in the sequence. NULL and
-    empty texts are just the end token. Repeated rows are packed as often as they occur. Other columns are ignored.
+    empty texts are just the end token. A special token's string in a text is that token. Repeated rows are packed as often as they occur. Other columns are ignored.
     """
     spark = docs.sparkSession
     end = end_token.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, partition = token_encoder(vocabulary), Packer(), TaskContext.get().partitionId()
+        encoder, packer, partition = token_encoder(vocabulary, with_special=True), Packer(), TaskContext.get().partitionId()
 
         def sequences() -> Iterator[tuple[int, list[tuple]]]:
             done = partition << 32

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -12,6 +13,8 @@ import tiktoken
 #: How a byte-level tokenizer of this kind cuts a text before it merges bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The token that this vocabulary adds to those made of bytes.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 class _Unsplittable(Exception):
@@ -19,19 +22,22 @@ class _Unsplittable(Exception):
 
 
 class TokenEncoder(dict):
-    """Encodes texts to native unsigned 32-bit ids; strings of special tokens are plain text.
+    """Encodes texts to native unsigned 32-bit ids.
 
-    ``vocabulary`` is a file of lines ``base64(token) rank``, the rank being the token's id. A new
+    ``vocabulary`` is a file of lines ``base64(token) rank``, the rank being the token's id. ``special``
+    maps the strings of special tokens to their ids; others in a text are plain text. A new
     token always starts at a space between two visible characters, so a text is cut there, and this
     dictionary maps the parts (without that space) to their ids. It keeps the first ``remembered``
     parts, which include all frequent ones.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 500_000):
+    def __init__(self, vocabulary: str, special: dict[str, int] | None = None, remembered: int = 500_000):
         super().__init__()
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = special or {}
+        self.cuts = re.compile("|".join(f"({re.escape(token)})" for token in self.special) or r"(?!)")
         self.remembered = remembered
 
     def _ids(self, text: str) -> bytes:
@@ -49,6 +55,9 @@ class TokenEncoder(dict):
         """The ids of a text, four bytes each; NULL is empty."""
         if not text:
             return b""
+        if self.special and self.cuts.search(text):
+            parts = filter(None, self.cuts.split(text))
+            return b"".join(array("I", [self.special[part]]).tobytes() if part in self.special else self.encode(part) for part in parts)
         first, *parts = text.split(" ")
         if first and not first[-1].isspace():
             try:
@@ -59,9 +68,9 @@ class TokenEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def token_encoder(vocabulary: str) -> TokenEncoder:
+def token_encoder(vocabulary: str, with_special: bool = False) -> TokenEncoder:
     """One encoder per Python process, so that later tasks find the words of earlier ones."""
-    return TokenEncoder(vocabulary)
+    return TokenEncoder(vocabulary, SPECIAL_TOKENS if with_special else None)
 
 
 def vocabulary_path(folder: str | None = None) -> str:
