@@ -15,8 +15,8 @@ Inside a tile, the number of bits in which two hashed bitmaps differ is a lower
 of shingles in which the sets differ. Pairs that may still be similar get their sorted shingle
 arrays intersected exactly. As the result is groups, pairs that are already connected are left out:
 first each document is compared with one member of each other group that it shares tiles with,
-again and again while many groups merge, and then every pair of documents that remains between groups, in
-the first tile that it shares. Crowded tiles are compared in blocks by many tasks.
+again and again while many groups merge, and then every pair of documents that remains between groups.
+Crowded tiles are compared in blocks by many tasks.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from linework.llm.shingles import mix, shingle_sets
 from linework.operators.components import connected_components, stored
-from linework.operators.pairs import join_in_grid
 
 PARTS = 40
 #: Shingles in a part of the largest set of a band.
@@ -43,6 +42,10 @@ BITMAP_WORDS = 16
 SIMILAR_PERCENT = 80
 #: Crowded tiles that a document leaves; similar ones share about 19 of 40.
 SPARE_TILES = 4
+#: Nodes of a crowded tile that are compared with as many others at once.
+BLOCK_NODES = 16_384
+#: Comparisons of bitmaps in one task, and the most tasks.
+TASK_COMPARISONS, MOST_TASKS = 20_000_000, 50_000
 _PROFILE = "doc_id long, text_key long, n long, node long, bits array<long>, tiles array<array<long>>"
 
 
@@ -215,17 +218,57 @@ def _relabelled(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     return labels.join(twice, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
 
 
+def _near_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a, b`` of different groups that may be similar, from rows in order of their cell."""
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        side, node, component, n = (rows.column(c).to_numpy() for c in ("side", "node", "component", "n"))
+        bits = [rows.column(f"b{i}").to_numpy().view(np.uint64) for i in range(BITMAP_WORDS)]
+        x, y = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        x, y = (x, y) if len(x) and len(y) else (np.arange(len(side)),) * 2
+        other_bits = [b[y] for b in bits]
+        step = max(1, 200_000 // len(y))
+        for at in range(0, len(x), step):
+            part = x[at:at + step]
+            differing = np.zeros((len(part), len(y)), np.int64)
+            for b, other in zip(bits, other_bits):
+                differing += np.bitwise_count(b[part, None] ^ other)
+            total = n[part, None] + n[y]
+            twice = np.minimum(total - differing, 2 * np.minimum(n[part, None], n[y]))  # twice the most they can share
+            near = (100 * twice >= SIMILAR_PERCENT * (2 * total - twice)) & (component[part, None] != component[y])
+            i, j = np.nonzero(near)
+            a, b = node[part[i]], node[y[j]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    held: pa.Table | None = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held is not None else rows
+        cell = rows.column("cell").to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist()]
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield from compare(rows.slice(start, end - start))
+        held = rows.slice(bounds[-1])  # the next batch may go on with this cell
+    if held is not None and len(held):
+        yield from compare(held)
+
+
 def _remaining_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different groups that share a tile and may be similar, each from its first common tile."""
-    tiles = members.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
-    facts = members.join(nodes.select("node", "n", "bits").join(tiles, "node"), "node")
-    left = facts.select("tile", F.col("node").alias("a"), "n", "bits", "tiles", "component")
-    right = facts.select("tile", F.col("node").alias("b"), F.col("n").alias("m"), F.col("bits").alias("other_bits"),
-                         F.col("tiles").alias("other_tiles"), F.col("component").alias("other"))
-    pairs = join_in_grid(left, right, "tile", "a", "b").where(
-        (F.col("component") < F.col("other")) & _may_link(F.col("n"), F.col("m"), "bits", "other_bits")
-        & (F.array_min(F.array_intersect("tiles", "other_tiles")) == F.col("tile")))
-    return pairs.select("a", "b")
+    """Pairs ``a, b`` of different groups that share a tile and may be similar.
+
+    A crowded tile is cut into blocks of about :data:`BLOCK_NODES` nodes, and every two blocks are
+    compared in a cell of their own. Only pairs that pass the test of their bitmaps leave a task.
+    """
+    crowds = stored(members.groupBy("tile").agg(F.count("*").alias("crowd")), "crowds")
+    work = crowds.agg(F.sum(F.col("crowd").cast("double") * F.col("crowd"))).first()[0] or 0
+    facts = members.join(nodes.select("node", "n", "bits.*"), "node").join(crowds.where(F.col("crowd") > BLOCK_NODES), "tile", "left")
+    blocks = F.ceil(F.coalesce("crowd", F.lit(1)) / BLOCK_NODES)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    cells = (facts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select(F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                     (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "component", "n",
+                     *[f"b{i}" for i in range(BITMAP_WORDS)]))
+    tasks = int(min(max(work / TASK_COMPARISONS, 1), MOST_TASKS))
+    return cells.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(_near_in_cells, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from linework.llm import ngram_join
 from linework.llm.ngram_join import drop_near_duplicates, similar_groups
 
 SCHEMA = "doc_id long, text string, n int, node string, dropped string, `a.b` string"
@@ -67,3 +68,24 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(spark, table(spark, []), "").collect() == []
+
+
+def test_crowded_tiles_are_compared_in_blocks(spark, monkeypatch):
+    # Random bitmaps of sets of 200 around one set; the blocks are small enough for every kind of cell.
+    monkeypatch.setattr(ngram_join, "BLOCK_NODES", 16)
+    rng = random.Random(4)
+    width = 64 * ngram_join.BITMAP_WORDS
+    base = rng.getrandbits(width)
+    maps = [base ^ sum(1 << bit for bit in rng.sample(range(width), rng.choice([5, 25, 60]))) for _ in range(70)]
+
+    def words(bits):
+        return [int.from_bytes(bits.to_bytes(width // 8, "little")[8 * i:8 * i + 8], "little", signed=True) for i in range(width // 64)]
+
+    names = ", ".join(f"b{i}: bigint" for i in range(ngram_join.BITMAP_WORDS))
+    nodes = spark.createDataFrame([(i, 200, tuple(words(m))) for i, m in enumerate(maps)], f"node: bigint, n: bigint, bits: struct<{names}>")
+    members = spark.createDataFrame([(i, tile, i // 2) for i in range(70) for tile in (7, 8)] + [(1, 9, 0), (2, 9, 1)],
+                                    "node long, tile long, component long")
+    got = sorted(map(tuple, ngram_join._remaining_pairs(members, nodes).collect()))
+    # Sets of 200 that share 178 are similar enough, so 44 bits may differ.
+    assert got == [(a, b) for a in range(70) for b in range(a + 1, 70) if a // 2 != b // 2 and (maps[a] ^ maps[b]).bit_count() <= 44]
+    assert got
