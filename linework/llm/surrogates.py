@@ -3,7 +3,8 @@
 E-mail addresses, phone numbers, card numbers, social security numbers, IP addresses, long
 hexadecimal secrets and titled names are found by one pattern. Each distinct value gets a surrogate
 that depends on a secret key and the value only, so all mentions of a value change alike in every
-text. Surrogates that meet another's, or a value that occurs in the texts, are drawn again until all
+text. Titles stay, and the words of a name are replaced one by one wherever the text has them, with a
+title or without: a family shares its surrogate, and a first name gets one of the same gender. Surrogates that meet another's, or a value that occurs in the texts, are drawn again until all
 differ. Everything runs on Spark expressions.
 """
 
@@ -28,6 +29,8 @@ KINDS = {
     "name": rf"(?<!\p{{L}}){_TITLE}\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 PATTERN = "|".join(KINDS.values())
+_UNNAMED = "|".join(pattern for kind, pattern in KINDS.items() if kind != "name")
+_NAMES = ("name", "male", "female")
 
 
 def _kind(value: Column) -> Column:
@@ -60,12 +63,10 @@ def _draw(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
     fitting = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))
     check = F.when(F.call_function("luhn_check", canonical), F.get(fitting, F.lit(0))).otherwise((F.get(fitting, F.lit(0)) + 1) % 10)
     octets = [F.conv(F.substring(digest, i, 2), 16, 10) for i in (3, 5, 7)]
-    words = F.size(F.split(F.regexp_replace(canonical, f"^(?iu:{_TITLE})\\.? ", ""), " "))
-    ending = F.when(canonical.rlike(f"^(?iu:{_FEMALE})(?!\\p{{L}})"), "ina").otherwise("on")
-    family = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("family"), F.substring_index(canonical, " ", -1),
-                                attempt.cast("string")), 256)
-    names = F.initcap(F.concat(F.when(words > 1, F.concat(_syllables(digest, 2), ending, F.lit(" "))).otherwise(""),
-                               _syllables(family, 3), F.lit("r")))
+    # A name that was taken is drawn again with one more syllable, so names can't run out.
+    first = F.substring(_syllables(digest, 16), F.lit(1), (2 * (attempt + 2)).cast("int"))
+    names = (F.when(kind == "female", F.concat(first, F.lit("ina"))).when(kind == "male", F.concat(first, F.lit("on")))
+             .otherwise(F.concat(F.substring(_syllables(digest, 16), F.lit(1), (2 * (attempt + 3)).cast("int")), F.lit("r"))))
     return (F.when(kind == "email", F.concat(_syllables(digest, 4), F.lit("."), F.substring(digits, 20, 4), F.lit("@example.org")))
             .when(kind == "ip", F.concat_ws(".", F.lit(240) + F.conv(F.substring(digest, 1, 1), 16, 10).cast("int"), *octets))
             .when(kind == "card", F.concat(body, check.cast("string")))
@@ -78,7 +79,7 @@ def _render(kind: Column, value: Column, drawn: Column) -> Column:
     """A surrogate in the format of the value that it replaces.
 
     Numbers keep their separators and a phone number its country code; secrets keep their case; names
-    keep the title and the script.
+    keep the script.
     """
     code = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)).otherwise("")
     rest = F.substr(value, F.length(code) + 1)
@@ -88,21 +89,21 @@ def _render(kind: Column, value: Column, drawn: Column) -> Column:
                                          F.when(gap.isNotNull(), digit), F.lit("")))), "")
     # One gap more than digits: the last drawn digit would follow the last gap.
     numbers = F.concat(code, F.substr(filled, F.lit(1), F.length(rest)))
-    title = F.regexp_extract(value, rf"^{_TITLE}\.? ", 0)
-    cyrillic = F.translate(drawn, "abdefghiklmnoprstuvwzBDFGHKLMNPRSTVWZ", "абдефгхиклмнопрстувшзБДФГХКЛМНПРСТВШЗ")
+    name = F.initcap(drawn)
+    cyrillic = F.translate(name, "abdefghiklmnoprstuvwzBDFGHKLMNPRSTVWZ", "абдефгхиклмнопрстувшзБДФГХКЛМНПРСТВШЗ")
     return (F.when(kind.isin("phone", "card", "ssn"), numbers)
             .when(kind == "secret", F.when(value.rlike("[A-F]"), F.upper(drawn)).otherwise(drawn))
-            .when(kind == "name", F.concat(title, F.when(value.rlike(r"\p{IsCyrillic}$"), cyrillic).otherwise(drawn)))
+            .when(kind.isin(*_NAMES), F.when(value.rlike(r"\p{IsCyrillic}$"), cyrillic).otherwise(name))
             .otherwise(drawn))
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` for the distinct strings in column ``value``.
+    """``value, kind, surrogate`` for the distinct rows of ``values (value, kind)``.
 
     Different things get different surrogates, and none equals a value that occurs: of those that
     meet, one keeps its surrogate and the others draw again.
     """
-    kinds = values.select("value", _kind(F.col("value")).alias("kind")).withColumn("canonical", _canonical(F.col("kind"), F.col("value")))
+    kinds = values.select("value", "kind", _canonical(F.col("kind"), F.col("value")).alias("canonical"))
     kinds = stored(kinds, "personal-values")
     things = kinds.select("kind", "canonical").distinct().withColumn("attempt", F.lit(0))
     taken = kinds.select("kind", F.col("canonical").alias("drawn"), F.lit(True).alias("occurs")).distinct()
@@ -116,26 +117,48 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
             break
         things = judged.select("kind", "canonical", (F.col("attempt") + F.when(F.col("settled"), 0).otherwise(1)).alias("attempt"), "settled")
     return kinds.join(judged, ["kind", "canonical"]).select(
-        "value", _render(F.col("kind"), F.col("value"), F.col("drawn")).alias("surrogate"))
+        "value", "kind", _render(F.col("kind"), F.col("value"), F.col("drawn")).alias("surrogate"))
+
+
+def _name_words(text: Column) -> Column:
+    """``value, kind`` of the words in titled names: ``name`` for a family, or the gender for a first name."""
+    def words(person: Column) -> Column:
+        parts = F.split(person, " ")
+        gender = F.when(parts[0].rlike(rf"^(?:{_FEMALE})\.?$"), "female").otherwise("male")
+        family = F.struct(F.element_at(parts, -1).alias("value"), F.lit("name").alias("kind"))
+        return F.when(F.size(parts) == 3, F.array(F.struct(parts[1].alias("value"), gender.alias("kind")), family)).otherwise(F.array(family))
+
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(KINDS["name"]), F.lit(0)), words)))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the number of replaced values in ``n_replaced``.
 
-    Texts without personal data, and NULL, stay as they are. Each row is kept, repeated ones too.
+    Texts without personal data, and NULL, stay as they are. Each row is kept, repeated ones too. A first
+    name that never follows a title in its text stays. A word that is both a first name and a family in
+    one text counts as a family.
     """
-    names = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_replaced")]
+    names = [c for c in docs.columns if c not in ("text", "n_replaced")]
     has_any = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
-    clean = docs.where(~has_any).select(*names, "text", F.lit(0).alias("n_replaced"))
-    marked = docs.where(has_any).withColumn("_key", F.sha2(F.encode("text", "UTF-8"), 256))
-    mentions = stored(marked.select("_key", F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("values"))
-                      .dropDuplicates(["_key"]).select("_key", F.posexplode("values").alias("i", "value")), "personal-mentions")
-    surrogates = draw_surrogates(mentions.select("value").distinct(), key)
-    filled = (mentions.join(surrogates, "value").groupBy("_key")
+    clean = docs.where(~has_any).select(*[F.col(f"`{c}`") for c in names], "text", F.lit(0).alias("n_replaced"))
+    # The given columns stay in a struct, so that their names can't clash with others.
+    marked = docs.where(has_any).select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), "text",
+                                        F.sha2(F.encode("text", "UTF-8"), 256).alias("key"), _name_words(F.col("text")).alias("people"))
+    pattern = F.when(F.size("people") == 0, F.lit(_UNNAMED)).otherwise(F.concat(
+        F.lit(_UNNAMED + r"|(?<!\p{L})(?:"), F.array_join(F.array_distinct("people.value"), "|"), F.lit(r")(?!\p{L})")))
+    found = stored(marked.select("key", "people", F.regexp_extract_all("text", pattern, F.lit(0)).alias("values"))
+                   .dropDuplicates(["key"]), "personal-data")
+    people = found.select("key", F.explode("people").alias("p")).groupBy("key", F.col("p.value").alias("value")).agg(
+        F.max(F.col("p.kind")).alias("named"))
+    mentions = stored(found.select("key", F.posexplode("values").alias("i", "value")).join(people, ["key", "value"], "left")
+                      .select("key", "i", "value", F.coalesce("named", _kind(F.col("value"))).alias("kind")), "personal-mentions")
+    surrogates = draw_surrogates(mentions.select("value", "kind").distinct(), key)
+    filled = (mentions.join(surrogates, ["value", "kind"]).groupBy("key")
               .agg(F.sort_array(F.collect_list(F.struct("i", "surrogate"))).alias("found"))
-              .select("_key", F.col("found.surrogate").alias("_new")))
-    text = F.array_join(F.zip_with(F.split("text", PATTERN, -1), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    replaced = marked.join(filled, "_key").select(*names, text.alias("text"), F.size("_new").alias("n_replaced"))
+              .select("key", F.col("found.surrogate").alias("new")))
+    text = F.array_join(F.zip_with(F.split("text", pattern, -1), "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    replaced = marked.join(filled, "key").select(*[F.col("row").getField(c).alias(c) for c in names], text.alias("text"),
+                                                 F.size("new").alias("n_replaced"))
     order = [F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]
     return clean.unionByName(replaced).select(*order, "n_replaced")
 

@@ -14,7 +14,7 @@ from linework.llm.line_dedup import drop_repeated_lines
 from linework.llm.mixing import mix_sources, poisson_count, source_rates
 from linework.llm.ngram_join import similar_groups
 from linework.llm.quality_rules import quality_scores
-from linework.llm.surrogates import replace_personal_data
+from linework.llm.surrogates import draw_surrogates, replace_personal_data
 from linework.llm.toxicity import learn_toxicity, text_densities
 
 # Columns beyond the first three only clash with names that the operators might use inside.
@@ -175,6 +175,26 @@ def test_surrogates_keep_format_and_identity(spark):
     assert (by_id[1].n_replaced, by_id[2].n_replaced) == (2, 2)
 
 
+def test_a_person_keeps_one_surrogate(spark):
+    # The names are made up for this test.
+    docs = documents(spark, [(1, "Mr Smith met Mr. Smith. Later Smith wrote to Mrs Ann Smith, and Ann (Smithson's) came."),
+                             (2, "Dear Miss Ann Jones, Smith sells apples."), (3, "Господин Иванов и Иванов"), (4, "Mr Smith")]).withColumn("key", F.lit("k"))
+    got = {r.doc_id: r for r in replace_personal_data(docs, "secret").collect()}
+    smith, ann = re.fullmatch(r"Mr (\w+r) met Mr\. \1\. Later \1 wrote to Mrs (\w+ina) \1, and \2 \(Smithson's\) came\.", got[1].text).groups()
+    jones = re.fullmatch(rf"Dear Miss {ann} (\w+r), Smith sells apples\.", got[2].text)[1]
+    assert len({smith, jones, "Smith", "Jones"}) == 4 and got[4].text == f"Mr {smith}"
+    assert re.fullmatch(r"Господин ([А-Я][а-я]+) и \1", got[3].text) and "Иванов" not in got[3].text
+    assert (got[1].n_replaced, got[2].n_replaced, got[1].key) == (6, 2, "k")
+
+
+def test_many_names_stay_apart(spark):
+    """More first names than the shortest surrogates, which are 6,400."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = spark.createDataFrame([(f"X{a}{b}{c}", "male") for a in letters for b in letters for c in letters[:12]], "value string, kind string")
+    drawn = draw_surrogates(names, "secret")
+    assert drawn.select("surrogate").distinct().count() == names.count() == drawn.count()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).repartition(2)
     labels = spark.createDataFrame([], "doc_id long, quality int")
