@@ -102,12 +102,16 @@ def duplicate_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One row of ``docs`` per group of equal texts; of repeated rows too, only one stays."""
-    groups = duplicate_groups(docs)
-    gone = groups.where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"),
-                                           F.lit(True).alias("_gone")).distinct()
+    """One row of ``docs`` per group of equal texts; of repeated rows too, only one stays.
+
+    NULL and empty texts are one group. Other columns may have any name.
+    """
+    gone = duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_sha256")).distinct()
     bare = F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, "")
-    keyed = docs.withColumn("_key", F.sha2(F.encode(bare, "UTF-8"), 256))
-    same = Window.partitionBy("doc_id", "_key").orderBy(F.length("text").desc())
-    return (keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_sha")), "left_anti")
-            .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy", "_key"))
+    # The given columns stay in a struct, so that their names can't clash with others.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                       F.length("text").alias("length"), F.sha2(F.encode(bare, "UTF-8"), 256).alias("text_sha256"))
+    same = Window.partitionBy("doc_id", "text_sha256").orderBy(F.desc("length"))
+    return (rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_sha256") == F.col("gone_sha256")), "left_anti")
+            .withColumn("copy", F.row_number().over(same)).where("copy = 1")
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]))

@@ -65,25 +65,29 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, temperature:
     return stored(shares.select("source", (F.col("weight") * factor / F.col("size")).alias("rate")), "source-rates")
 
 
+def _copies(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """``row, copy``: the rows as structs, so that their columns can't clash with others, in random order."""
+    parts = F.greatest(F.ceil(F.col("rate") / 500), F.lit(1)).cast("int")
+    count = F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + poisson_count(
+        F.col("rate") / parts, uniform_hash("doc_id", "text_hash", F.lit(seed), part)))
+    known = rates.select(F.col("source").alias("known_source"), "rate")
+    copies = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"))
+              .join(known, F.col("source").eqNullSafe(F.col("known_source")))
+              .withColumn("count", F.when(F.col("rate") > 0, count).otherwise(F.lit(0))).where("count > 0")
+              .select("row", "doc_id", "text_hash", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy"))
+              .select("row", "copy", F.xxhash64(F.lit(seed + 1), "doc_id", "text_hash", "copy").alias("order")))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copies.repartition(partitions, "order").sortWithinPartitions("order").select("row", "copy")
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, each repeated by its source's rate, in random order over all partitions.
 
     Adds ``copy``, from 0. Rows that repeat an id and text get equal counts. Rows of sources without a
     rate are left out, as are rows whose count is 0.
     """
-    parts = F.greatest(F.ceil(F.col("_rate") / 500), F.lit(1)).cast("int")
-    count = F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + poisson_count(
-        F.col("_rate") / parts, uniform_hash("doc_id", "_text_hash", F.lit(seed), part)))
-    known = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
-    names = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
-    copies = (docs.withColumn("_text_hash", F.xxhash64("text"))
-              .join(known, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_count", F.when(F.col("_rate") > 0, count).otherwise(F.lit(0))).where("_count > 0")
-              .select(*names, "_text_hash", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)).alias("copy"))
-              .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_text_hash", "copy")))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (copies.repartition(partitions, "_order").sortWithinPartitions("_order")
-            .select(*names, "copy"))
+    names = [c for c in docs.columns if c != "copy"]
+    return _copies(docs, rates, seed).select(*[F.col("row").getField(c).alias(c) for c in names], "copy")
 
 
 def mixture_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,5 +97,8 @@ def mixture_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """``docs`` mixed like :func:`mixture_table`, with the same columns."""
-    return mix_sources(docs, source_rates(docs)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` mixed like :func:`mixture_table`, with the same columns, whatever their names are.
+
+    NULL is a source like any other, and a NULL text counts like an empty one.
+    """
+    return _copies(docs, source_rates(docs), 0).select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

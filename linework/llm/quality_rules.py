@@ -154,6 +154,11 @@ def quality_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The rows of ``docs`` that pass, with the labels table of the folder as trusted text."""
+    """The rows of ``docs`` that pass, with the labels table of the folder as trusted text.
+
+    Rows with a NULL or blank text go. Repeated rows stay or go together. Other columns may have any name.
+    """
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    return quality_scores(docs, labels).where("quality_rules.kept").drop("quality_rules")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id", "text")
+    kept = quality_scores(rows, labels, ["document"]).where("quality_rules.kept")
+    return kept.select(*[F.col("document").getField(c).alias(c) for c in docs.columns])
