@@ -157,3 +157,41 @@ def word_bigrams(lines: DataFrame, text: Column | str = "line") -> DataFrame:
                        lambda a, b: F.struct(a.alias("first"), b.alias("second")))
     return (lines.select(F.explode(pairs).alias("_p")).select("_p.first", "_p.second")
             .groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+
+
+def word_weights(lines: DataFrame, path: str = "path", text: Column | str = "line") -> DataFrame:
+    """How characteristic each token is of each file (TF-IDF): ``path``, ``word``, ``n``, ``weight``.
+
+    The weight is ``n * ln(files / files with the token)``, so a token of every file weighs 0. Files
+    without tokens count as files; a file delivered twice is one file.
+    """
+    counts = word_count_by(lines, [path], text)
+    files = lines.select(path).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    weight = F.col("n") * F.log(F.lit(float(files)) / F.col("n_files"))
+    return counts.join(spread, "word").select(path, "word", "n", weight.alias("weight"))
+
+
+def rising_words(lines: DataFrame, ts: str = "written_at", text: Column | str = "line") -> DataFrame:
+    """Tokens with a larger share in a week than in all weeks before: ``week``, ``word``, ``n``, ``n_before``, ``score``.
+
+    Weeks begin on Monday, in UTC. The score is the log-likelihood ratio of the two counts against
+    an equal share in both periods. New tokens rise too; the first week has no rows.
+    """
+    counts = word_count_by(lines, [F.trunc(day_of(ts), "week").alias("week")], text)
+    # A token has one row a week, and the table of weeks has one row each, so both windows stay small.
+    earlier = (Window.unboundedPreceding, -1)
+    weeks = counts.groupBy("week").agg(F.sum("n").alias("total")).withColumn(
+        "total_before", F.sum("total").over(Window.orderBy("week").rowsBetween(*earlier)))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("word").orderBy("week").rowsBetween(*earlier)), F.lit(0))
+    both = counts.withColumn("n_before", before).join(F.broadcast(weeks.where("total_before > 0")), "week")
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(19,0)")
+
+    def surprise(n: str, total: str) -> Column:
+        expected = F.col(total) * ((F.col("n") + F.col("n_before")) / (F.col("total") + F.col("total_before")))
+        return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / expected)).otherwise(0.0)
+
+    return (both.where(exact("n") * exact("total_before") > exact("n_before") * exact("total"))
+            .select("week", "word", "n", "n_before", (2 * (surprise("n", "total") + surprise("n_before", "total_before"))).alias("score")))

@@ -82,6 +82,17 @@ def daily_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.daily_word_count(_corpus(spark, tables_dir))
 
 
+def word_weights_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of each token in each corpus file by how characteristic it is of the file."""
+    return text.word_weights(_corpus(spark, tables_dir))
+
+
+def rising_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens used more in a week than before, over the latest delivery of each line."""
+    corpus = _corpus(spark, tables_dir).select("path", "line_no", "line", "arrived_at", "line_id", "written_at")
+    return text.rising_words(text.latest_deliveries(corpus))
+
+
 def word_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines holding both words, for every pair of distinct words."""
     return text.word_cooccurrence(_corpus(spark, tables_dir))
