@@ -178,21 +178,21 @@ def top_pairs(counts: DataFrame, k: int = 1000) -> DataFrame:
 def friend_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     """Per person, up to ``k`` people they do not list who share the most friends with them.
 
-    Shared-friend counts come from the pair expansion; both directions of each pair are
-    candidates, people already listed are removed with an anti join, and the per-person
-    top-k is a window whose row limit Spark applies map side before the shuffle.
+    All candidates of a person are counted in one block, to which the person's own lists are sent as
+    well. Those already listed are left out there, and the rest is ranked without another shuffle.
     """
-    counts = common_friend_counts(edges)
-    both = counts.select(F.explode(F.array(
-        F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n"),
-        F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "n"))
-    ).alias("_c")).select("_c.*")
-    listed = edges.select("person", F.col("friend").alias("candidate")).distinct()
-    fresh = both.join(listed, on=["person", "candidate"], how="left_anti")
-    rank = F.row_number().over(Window.partitionBy("person")
-                               .orderBy(F.desc("n"), F.asc("candidate")))
-    return (fresh.withColumn("rank", rank).filter(F.col("rank") <= k)
-            .select("person", "candidate", F.col("n").alias("n_common"), "rank"))
+    followers = _follower_sets(edges)
+    blocks = block_count(followers, "persons")
+    shared = followers.withColumn("blocks", hash_blocks("persons", blocks))
+    # A pair without a friend says that the first person lists the second one.
+    home = F.element_at(hash_blocks(F.array("person"), blocks), 1)
+    listed = edges.select(F.lit(None).cast("string").alias("friend"), F.array("person", "friend").alias("persons"),
+                          F.array(home, F.lit(None)).alias("blocks"))
+    pairs = pairs_by_block(shared.union(listed), "persons", "blocks", blocks, ["friend"], both_ways=True)
+    fresh = (pairs.groupBy("block", F.col("a").alias("person"), F.col("b").alias("candidate"))
+             .agg(F.count("friend").alias("n_common"), F.count(F.lit(1)).alias("rows")).where("n_common = rows"))
+    rank = F.row_number().over(Window.partitionBy("block", "person").orderBy(F.desc("n_common"), "candidate"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("person", "candidate", "n_common", "rank")
 
 
 def mutual_friendships(edges: DataFrame) -> DataFrame:

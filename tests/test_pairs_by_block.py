@@ -40,6 +40,15 @@ def exchanges(df):
     return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def test_recommendations(spark):
+    links = [("f", p) for p in "abcd"] + [("g", p) for p in "abc"] + [("b", "a"), ("b", "a"), ("a", "d")]
+    found = graph.friend_recommendations(spark.createDataFrame(links, "friend string, person string"))
+    assert {(r.person, r["rank"]): (r.candidate, r.n_common) for r in found.collect()} == {
+        ("a", 1): ("c", 2), ("a", 2): ("d", 1), ("b", 1): ("a", 2), ("b", 2): ("c", 2), ("b", 3): ("d", 1),
+        ("c", 1): ("a", 2), ("c", 2): ("b", 2), ("c", 3): ("d", 1), ("d", 1): ("b", 1), ("d", 2): ("c", 1)}
+    assert exchanges(found) == 2
+
+
 def test_lines_in_order(spark, tmp_path):
     found = graph.shared_friends_in_order(followers(spark))
     write_sorted_lines(common_friend_lines(found), str(tmp_path / "lines"), "_key", ranges=True)
