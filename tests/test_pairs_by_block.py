@@ -57,3 +57,9 @@ def test_lines_in_order(spark, tmp_path):
     keys = [line.split("\t")[0].encode() for line in lines]
     assert len(files) > 1 and keys == sorted(keys)
     assert Counter(lines) == Counter(f"{a}-{b}\t{''.join(f + ' ' for f in friends)}" for (a, b), friends in shared().items())
+
+
+def test_words_of_a_line(spark):
+    found = text.word_cooccurrence(spark.createDataFrame([("b a c a",), ("c b",), ("d",), (None,)], "line string"))
+    assert {(r.word_a, r.word_b): r.n_lines for r in found.collect()} == {("a", "b"): 1, ("a", "c"): 1, ("b", "c"): 2}
+    assert exchanges(found) == 1
