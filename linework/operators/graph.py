@@ -158,7 +158,7 @@ def common_friends(edges: DataFrame) -> DataFrame:
 
 def common_friends_distinct(edges: DataFrame) -> DataFrame:
     """Common friends with set semantics: ``person_a < person_b``, distinct sorted friends."""
-    return collect_pair_friends(distinct_edge_pairs(edges))
+    return shared_friends(_follower_sets(edges))
 
 
 def common_friend_counts(edges: DataFrame) -> DataFrame:

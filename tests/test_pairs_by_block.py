@@ -40,6 +40,13 @@ def exchanges(df):
     return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def test_common_friends_distinct(spark):
+    found = graph.common_friends_distinct(edges(spark))
+    assert {(r.person_a, r.person_b): r.friends for r in found.collect()} == {
+        pair: sorted(set(friends)) for pair, friends in shared().items() if pair[0] != pair[1]}
+    assert exchanges(found) == 2
+
+
 def test_recommendations(spark):
     links = [("f", p) for p in "abcd"] + [("g", p) for p in "abc"] + [("b", "a"), ("b", "a"), ("a", "d")]
     found = graph.friend_recommendations(spark.createDataFrame(links, "friend string, person string"))
