@@ -153,7 +153,7 @@ def shared_friends_in_order(followers: DataFrame) -> DataFrame:
 
 def common_friends(edges: DataFrame) -> DataFrame:
     """Common friends of each pair (multiset): ``person_a <= person_b``, sorted ``friends``."""
-    return collect_pair_friends(edge_pairs(edges))
+    return shared_friends(collect_followers(edges.where("friend IS NOT NULL")))
 
 
 def common_friends_distinct(edges: DataFrame) -> DataFrame:

@@ -40,6 +40,12 @@ def exchanges(df):
     return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def test_common_friends(spark):
+    found = graph.common_friends(edges(spark))
+    assert {(r.person_a, r.person_b): r.friends for r in found.collect()} == shared()
+    assert exchanges(found) == 2
+
+
 def test_common_friends_distinct(spark):
     found = graph.common_friends_distinct(edges(spark))
     assert {(r.person_a, r.person_b): r.friends for r in found.collect()} == {
