@@ -87,7 +87,7 @@ def follower_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_pair_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair from the follower lists, all friends the pair shares."""
-    return graph.collect_pair_friends(graph.follower_pairs(_follower_lists(spark, tables_dir)))
+    return graph.shared_friends(_follower_lists(spark, tables_dir))
 
 
 def common_friends(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,8 +26,6 @@ from linework.operators.format import (
 )
 from linework.operators.graph import (
     collect_followers,
-    collect_pair_friends,
-    follower_pairs,
     friend_edges,
     shared_friends_in_order,
 )
@@ -69,8 +67,8 @@ def pair_friends_job(spark: SparkSession, input_path: str, output: str,
     assert_absent(spark, output, quarantine)
     parsed = parse_follower_lists(read_raw_lines(spark, input_path, input_format))
     parsed.write_rejected(quarantine)
-    common = collect_pair_friends(follower_pairs(parsed.valid))
-    write_sorted_lines(common_friend_lines(common), output, "_key")
+    common = shared_friends_in_order(parsed.valid)
+    write_sorted_lines(common_friend_lines(common), output, "_key", ranges=True)
 
 
 def common_friends_job(spark: SparkSession, input_path: str, output: str, followers_output: str,
