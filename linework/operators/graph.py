@@ -64,20 +64,6 @@ def follower_pairs(followers: DataFrame, key: str = "line_id") -> DataFrame:
                         "friend")
 
 
-def distinct_edge_pairs(edges: DataFrame) -> DataFrame:
-    """Pair rows with set semantics: each distinct (person_a < person_b, friend) once."""
-    distinct_edges = edges.select("friend", "person").distinct()
-    pairs = pairs_within_groups(distinct_edges, ["friend"], "person", carry=["person"])
-    return pairs.select(F.col("a_person").alias("person_a"), F.col("b_person").alias("person_b"),
-                        "friend")
-
-
-def collect_pair_friends(pairs: DataFrame) -> DataFrame:
-    """Per pair, the friend of every pair row, sorted, repeats kept."""
-    return (pairs.groupBy("person_a", "person_b")
-            .agg(F.sort_array(F.collect_list("friend")).alias("friends")))
-
-
 def edge_pairs(edges: DataFrame) -> DataFrame:
     """Pair rows of common friends with multiset semantics: ``person_a, person_b, friend``.
 
@@ -163,8 +149,8 @@ def common_friends_distinct(edges: DataFrame) -> DataFrame:
 
 def common_friend_counts(edges: DataFrame) -> DataFrame:
     """Number of distinct friends each pair shares (pairs sharing none are absent)."""
-    return (distinct_edge_pairs(edges).groupBy("person_a", "person_b")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return (_pairs_at_home(_follower_sets(edges)).groupBy("block", F.col("a").alias("person_a"), F.col("b").alias("person_b"))
+            .agg(F.count(F.lit(1)).alias("n")).drop("block"))
 
 
 def top_pairs(counts: DataFrame, k: int = 1000) -> DataFrame:

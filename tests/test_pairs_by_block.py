@@ -53,6 +53,13 @@ def test_common_friends_distinct(spark):
     assert exchanges(found) == 2
 
 
+def test_common_friend_counts(spark):
+    found = graph.common_friend_counts(edges(spark))
+    assert {(r.person_a, r.person_b): r.n for r in found.collect()} == {
+        pair: len(set(friends)) for pair, friends in shared().items() if pair[0] != pair[1]}
+    assert exchanges(found) == 2
+
+
 def test_recommendations(spark):
     links = [("f", p) for p in "abcd"] + [("g", p) for p in "abc"] + [("b", "a"), ("b", "a"), ("a", "d")]
     found = graph.friend_recommendations(spark.createDataFrame(links, "friend string, person string"))
