@@ -41,12 +41,14 @@ def test_top_k_per_person_is_limited_before_the_shuffle(spark, data_dir):
 
 def test_pair_expansions_use_a_keyed_sort_merge_join(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
-    for df in (graph_queries.common_friends(spark, tables),
-               text_queries.word_cooccurrence(spark, tables),
-               matrix_queries.cross_product(spark, tables),
-               graph_queries.similar_people_minhash(spark, tables)):
+    at_home = "Exchange shufflepartitionidpassthrough"  # whole lists are sent, and their pairs grouped where they arrive
+    for df, step in ((graph_queries.common_friends(spark, tables), at_home),
+                     (text_queries.word_cooccurrence(spark, tables), at_home),
+                     (matrix_queries.cross_product(spark, tables), "SortMergeJoin"),
+                     (graph_queries.similar_people_minhash(spark, tables), "SortMergeJoin")):
         p = plan(df)
-        assert "SortMergeJoin" in p
+        assert step in p
+        assert step != at_home or "Exchange" not in p[:p.index(at_home)]
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
