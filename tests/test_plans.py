@@ -1,6 +1,6 @@
 """Physical plan shape: pushdown, shuffles and where Python runs."""
 
-from linework.operators import matrix
+from linework.operators import matrix, pairs
 from linework.plans import graph_queries, matrix_queries, text_queries
 
 
@@ -39,7 +39,8 @@ def test_top_k_per_person_is_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in p
 
 
-def test_pair_expansions_use_a_keyed_sort_merge_join(spark, data_dir):
+def test_pair_expansions_use_a_keyed_sort_merge_join(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(pairs, "FEWEST_PAIRS_PER_TASK", 1000)  # several tasks for small tables too
     tables = f"{data_dir}/sf0.001"
     at_home = "Exchange shufflepartitionidpassthrough"  # whole lists are sent, and their pairs grouped where they arrive
     for df, step in ((graph_queries.common_friends(spark, tables), at_home),
