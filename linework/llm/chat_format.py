@@ -1,9 +1,9 @@
 """Make training examples from conversations: one for every assistant turn.
 
 An example is all turns before a reply as context, and the reply itself, which alone is trained. All
-examples of a conversation begin alike, so each is a prefix of the conversation's formatted text. It
-is therefore stored as two lengths beside its turn, and a conversation of n turns takes up n rows
-instead of about n²/2 copied turns. :func:`example_texts` writes the examples out where they are needed.
+examples of a conversation begin alike: each is a prefix of the conversation's formatted text.
+:func:`format_turns` formats every turn once and marks its example by two lengths, and
+:func:`example_texts` makes the examples themselves from that, each with its whole context.
 
 A turn is formatted as ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a line feed.
 Inside texts and roles, every ``<|`` gets a backslash between its two characters, one more than it has
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -76,12 +76,19 @@ def format_turns(turns: DataFrame) -> DataFrame:
                     F.when(trained, F.length("body").cast("long")).alias("reply_chars")))
 
 
-def example_texts(formatted: DataFrame) -> DataFrame:
-    """Every example of :func:`format_turns` written out: ``conv_id, position, context, reply``."""
-    earlier = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+def example_texts(formatted: DataFrame, unanswered: bool = False) -> DataFrame:
+    """Every example of :func:`format_turns` written out: ``conv_id, position, context, reply``.
+
+    With ``unanswered``, a conversation that doesn't end with a reply has one more row, with all its turns
+    as ``context`` and a NULL ``reply``. The rows of a conversation lie together and in order.
+    """
+    conversation = Window.partitionBy("conv_id").orderBy("position")
+    earlier = F.array_join(F.collect_list("formatted").over(conversation.rowsBetween(Window.unboundedPreceding, -1)), "")
     head = F.col("context_chars") - F.col("start")
-    context = F.concat(F.array_join(F.collect_list("formatted").over(earlier), ""), F.substring("formatted", F.lit(1), head))
-    return (formatted.withColumn("context", context).where("reply_chars IS NOT NULL")
+    own = F.coalesce(F.substring("formatted", F.lit(1), head), "formatted")
+    is_last = F.lead("position").over(conversation).isNull()
+    return (formatted.withColumns({"context": F.concat(earlier, own), "is_last": is_last})
+            .where(F.col("reply_chars").isNotNull() | (F.lit(unanswered) & F.col("is_last")))
             .select("conv_id", "position", "context", F.substring("formatted", head + 1, F.col("reply_chars")).alias("reply")))
 
 
@@ -92,40 +99,60 @@ class _Conversation:
         self.conv_id, self.turns, self.loss_chars, self.chars = conv_id, 0, 0, 0
         self.all, self.loss = hashlib.sha256(), hashlib.sha256()
 
-    def read(self, formatted: str, start: int, context_chars: int | None, reply_chars: int | None) -> None:
+    def _read(self, formatted: str, reply: str | None) -> None:
         for role, text in _TURN.findall(formatted):
             self.all.update(f"{unescape_role(role)}\n{unescape(text)}\n".encode())
             self.turns += 1
-        if reply_chars is not None:
-            at = context_chars - start
-            reply = unescape(formatted[at:at + reply_chars])
+        if reply is not None:
+            reply = unescape(reply)
             self.loss.update(reply.encode())
             self.loss_chars += len(reply)
         self.chars += len(formatted)
 
+    def read_turn(self, formatted: str, start: int, context_chars: int | None, reply_chars: int | None) -> None:
+        at = None if reply_chars is None else context_chars - start
+        self._read(formatted, None if at is None else formatted[at:at + reply_chars])
+
+    def read_example(self, context: str, reply: str | None) -> None:
+        """Read what the example adds to the one before it."""
+        self._read(context[self.chars:] + ("" if reply is None else reply + END), reply)
+
     def row(self) -> tuple:
         return self.conv_id, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
 
 
-def read_conversations(formatted: DataFrame) -> DataFrame:
-    """What the output of :func:`format_turns` says, read back from the formatted text.
-
-    Returns for each conversation ``conv_id``; ``n_turns``; ``turns_sha256``, of each turn's role, a line
-    feed, its text and a line feed; ``loss_chars`` and ``loss_sha256`` of the trained replies joined
-    together; and ``formatted_chars``. Turns are read one after another, so a conversation may be of any length.
-    """
+def _digests(rows: DataFrame, read_row: Callable[..., None]) -> DataFrame:
+    """The digests of each conversation, whose ``rows`` begin with its id and are given to ``read_row`` in order."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, done = None, []
         for batch in batches:
-            for conv_id, *turn in zip(*(column.to_pylist() for column in batch.columns)):
+            for conv_id, *row in zip(*(column.to_pylist() for column in batch.columns)):
                 if current is None or current.conv_id != conv_id:
                     if current:
                         done.append(current.row())
                     current = _Conversation(conv_id)
-                current.read(*turn)
+                read_row(current, *row)
             yield pa.RecordBatch.from_pylist([dict(zip(_DIGESTS.names, row)) for row in done], _DIGESTS)
             done = []
         if current:
             yield pa.RecordBatch.from_pylist([dict(zip(_DIGESTS.names, current.row()))], _DIGESTS)
 
-    return formatted.select("conv_id", "formatted", "start", "context_chars", "reply_chars").mapInArrow(read, _DIGESTS_DDL)
+    return rows.mapInArrow(read, _DIGESTS_DDL)
+
+
+def read_conversations(formatted: DataFrame) -> DataFrame:
+    """What the output of :func:`format_turns` says, read back from the formatted text.
+
+    Returns for each conversation ``conv_id``; ``n_turns``; ``turns_sha256``, of each turn's role, a line
+    feed, its text and a line feed; ``loss_chars`` and ``loss_sha256`` of the trained replies joined
+    together; and ``formatted_chars``. Turns are read one after another, so a conversation may be of any length.
+    """
+    return _digests(formatted.select("conv_id", "formatted", "start", "context_chars", "reply_chars"), _Conversation.read_turn)
+
+
+def read_examples(examples: DataFrame) -> DataFrame:
+    """The columns of :func:`read_conversations`, read back from the output of :func:`example_texts`.
+
+    Turns after the last reply are only known from the rows that ``unanswered`` adds.
+    """
+    return _digests(examples.select("conv_id", "context", "reply"), _Conversation.read_example)

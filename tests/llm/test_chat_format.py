@@ -3,7 +3,7 @@
 import hashlib
 from collections import defaultdict
 
-from linework.llm.chat_format import example_texts, format_turns, read_conversations, unescape
+from linework.llm.chat_format import example_texts, format_turns, read_conversations, read_examples, unescape
 
 SCHEMA = "conv_id long, turn long, role string, text string, start string, position int"
 
@@ -60,6 +60,14 @@ def test_each_reply_has_all_turns_before_it(spark):
         assert unescape(example.reply) == conversations()[conv_id][position - 1][1]
 
 
+def test_examples_hold_the_whole_conversation(spark):
+    formatted = format_turns(table(spark))
+    examples = example_texts(formatted, unanswered=True)
+    assert sorted(map(str, read_examples(examples).collect())) == sorted(map(str, read_conversations(formatted).collect()))
+    unanswered = {r.conv_id for r in examples.where("reply IS NULL").collect()}
+    assert unanswered == {c for c, turns in conversations().items() if turns[-1][0] != "assistant"}
+
+
 def test_a_long_conversation_is_read_in_pieces(spark):
     turns = spark.range(30_000).selectExpr("1L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "string(id) text")
     row = read_conversations(format_turns(turns)).first()
