@@ -18,6 +18,8 @@ from linework.functions.text import day_of, token_array, token_count
 from linework.operators.latest import latest_per_key
 from linework.operators.pairs import block_count, hash_blocks, pairs_by_block
 
+# Characters of text whose words one task counts; its table of words then takes up some 100 MB at most.
+CHARACTERS_PER_TASK = 4_000_000
 # Unicode general category P (punctuation), stripped from both ends of normalized words.
 _EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+\z"
 
@@ -66,11 +68,37 @@ def tokens_per_key(lines: DataFrame, key: str, text: Column | str = "line") -> D
     return sum_by_key(lines.select(key, token_count(_text(text)).alias("_t")), key, "_t")
 
 
+def _text_tasks(characters: int | None) -> int:
+    return -(-(characters or 1) // CHARACTERS_PER_TASK)
+
+
 def word_count_by(lines: DataFrame, keys: list[Column | str], text: Column | str = "line") -> DataFrame:
-    """Occurrences of each token per key, e.g. per file or per day: ``keys``, ``word``, ``n``."""
-    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    projected = lines.select(*cols, F.explode(token_array(_text(text))).alias("word"))
-    return projected.groupBy(*projected.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of each token per key, e.g. per file or per day: ``keys``, ``word``, ``n``.
+
+    The lines of a key are sent to one task and counted there, so its counts are not shuffled. A key
+    with more text than a task takes is dealt to several tasks, whose counts are then added up.
+    """
+    rows = lines.select(*keys, _text(text).alias("_text"))
+    names = rows.columns[:-1]
+    sizes = rows.groupBy(*names).agg(F.sum(F.length("_text")).alias("_n"))
+    is_large = F.col("_n") > CHARACTERS_PER_TASK
+    stats = sizes.agg(F.sum("_n").alias("all"), F.sum(F.when(is_large, F.col("_n"))).alias("large")).first()
+
+    def counted(part: DataFrame, tasks: int, *spread: str) -> DataFrame:
+        """The counts within each task; lines with equal ``spread`` columns share one."""
+        words = part.repartition(tasks, *spread).select(*spread, F.explode(token_array("_text")).alias("word"))
+        return words.groupBy(*words.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    if not stats["large"]:
+        return counted(rows, _text_tasks(stats["all"]), *names)
+    # Few keys are large, as each fills more than a task. Structs are equal also where both hold a NULL.
+    large = F.broadcast(sizes.where(is_large).select(F.struct(*names).alias("_key")))
+    keyed = rows.withColumn("_key", F.struct(*names))
+    small = counted(keyed.join(large, "_key", "left_anti"), _text_tasks(stats["all"]), *names)
+    tasks = _text_tasks(stats["large"])
+    dealt = keyed.join(large, "_key", "left_semi").withColumn("_part", F.pmod(F.xxhash64("_text"), F.lit(tasks)))
+    parts = counted(dealt, tasks, *names, "_part").repartition(tasks, *names, "word")
+    return small.unionByName(parts.groupBy(*names, "word").agg(F.sum("n").alias("n")))
 
 
 def daily_word_count(lines: DataFrame, ts: str = "written_at", text: Column | str = "line") -> DataFrame:

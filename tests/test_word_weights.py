@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from linework.operators.text import rising_words, word_weights
+from linework.operators import text
+from linework.operators.text import document_frequency, rising_words, word_count_by, word_weights
 
 LINES = [("a", "x x y", 0), ("a", "z", 1), ("b", "x é", 6), ("b", "x é", 7), ("c", None, 8), ("d", " ", 9), ("e", "x y y y", 13), ("e", "new x", 14),
          ("e", "x", 30), ("f", "X y", 30)]
@@ -27,6 +28,19 @@ def test_word_weights(lines):
         assert got[path, word] == (n, pytest.approx(n * math.log(6 / files[word])))
 
 
+def test_tasks_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(text, "CHARACTERS_PER_TASK", 40)
+    rows = [(f"p{i % 9}", f"w{i % 5} x") for i in range(60)] + [(None, "x y z"), (None, "x"), ("none", None)]
+    rows += [("long", f"x w{i % 7} w{i}") for i in range(200)] + [(None, f"w{i % 3}") for i in range(40)]
+    lines = spark.createDataFrame(rows, "path string, line string")
+    counts = word_count_by(lines, ["path"])
+    assert counts.rdd.getNumPartitions() > sum(len(t or "") for _, t in rows) // 40
+    want = Counter((p, w) for p, t in rows for w in (t or "").split())
+    assert {(r.path, r.word): r.n for r in counts.collect()} == want
+    assert counts.count() == len(want)
+    assert {r.word: r.n_files for r in document_frequency(lines).collect()} == Counter(w for _, w in want)
+
+
 def test_rising_words(lines):
     weekly = Counter((d // 7, w) for _, t, d in LINES for w in (t or "").split())
     want = {}
