@@ -193,8 +193,9 @@ def word_weights(lines: DataFrame, path: str = "path", text: Column | str = "lin
     The weight is ``n * ln(files / files with the token)``, so a token of every file weighs 0. Files
     without tokens count as files; a file delivered twice is one file.
     """
-    counts = word_count_by(lines, [path], text)
-    files = lines.select(path).distinct().count()
+    sizes = lines.groupBy(path).agg(F.sum(F.length(_text(text))).alias("_n")).agg(F.count(F.lit(1)).alias("files"), F.sum("_n").alias("all")).first()
+    files = sizes["files"]
+    counts = word_count_by(lines, [path], text).repartition(_text_tasks(sizes["all"]), "word")
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
     weight = F.col("n") * F.log(F.lit(float(files)) / F.col("n_files"))
     return counts.join(spread, "word").select(path, "word", "n", weight.alias("weight"))
