@@ -117,8 +117,7 @@ def word_file_index(lines: DataFrame, path: str = "path", text: Column | str = "
 
 def document_frequency(lines: DataFrame, path: str = "path", text: Column | str = "line") -> DataFrame:
     """Number of distinct paths holding each token: ``word``, ``n_files``."""
-    per_file = tokens_of(lines, text, keep=(path,)).select(path, "word").distinct()
-    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    return word_count_by(lines, [path], text).groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
