@@ -57,7 +57,10 @@ def product(a, b):
     return found
 
 
-def test_row_recommendations(spark):
+def test_row_recommendations(spark, monkeypatch):
+    monkeypatch.setattr("linework.operators.matrix.BROADCAST_CELLS_LIMIT", 500)
+    monkeypatch.setattr("linework.operators.matrix.SCORED_CELLS", 300)  # several blocks of columns
+    monkeypatch.setattr("linework.operators.matrix.join_in_grid", None)  # would shuffle the whole product
     cells = random_cells(7, 30, 40, 200) + [("alone", "x", 3), ("zero", "39", 0)]
     together = [(k, j, v) for (k, j), v in product([(j, i, v) for i, j, v in cells], cells).items()]
     own, want = {(i, j) for i, j, _ in cells}, defaultdict(list)
