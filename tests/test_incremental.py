@@ -36,7 +36,11 @@ def test_refresh_equals_full_recompute(spark):
     after = graph.latest_lists(parsed)
     pairs = graph.common_friends(graph.friend_edges(before))
     want = rows(graph.common_friends(graph.friend_edges(after)))
-    assert rows(sg.refresh_common_friends(before, after, pairs)) == want
+    stored_pairs = spark.createDataFrame(pairs.collect(), pairs.schema)
+    refreshed = sg.refresh_common_friends(before, after, stored_pairs)
+    assert rows(refreshed) == want
+    plan = refreshed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(person_a" not in plan  # pairs are not shuffled
 
 
 def test_friend_lists_are_upserted_by_person(spark, tmp_path):
