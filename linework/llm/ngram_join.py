@@ -14,7 +14,7 @@ it shares no other tile. At the very limit of similarity, the chance of that is
 Inside a tile, the number of bits in which two hashed bitmaps differ is a lower bound of the number
 of shingles in which the sets differ. Pairs that may still be similar get their sorted shingle
 arrays intersected exactly. As the result is groups, pairs that are already connected are left out:
-first each document is compared with one member of each other group that it shares tiles with,
+first each document is compared with one member of the first group in each of its tiles,
 again and again while many groups merge, and then every pair of documents that remains between groups.
 Crowded tiles are compared in blocks by many tasks.
 """
@@ -44,6 +44,8 @@ SIMILAR_PERCENT = 80
 SPARE_TILES = 4
 #: Nodes of a crowded tile that are compared with as many others at once.
 BLOCK_NODES = 16_384
+#: Rounds end when one finds no more than a link for so many places of nodes in tiles.
+FEW_LINKS = 1_000
 #: Comparisons of bitmaps in one task, and the most tasks.
 TASK_COMPARISONS, MOST_TASKS = 20_000_000, 50_000
 _PROFILE = "doc_id long, text_key long, n long, node long, bits array<long>, tiles array<array<long>>"
@@ -180,16 +182,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
         members = stored(members.join(mixed.select("tile"), "tile"), "open-tiles")
         if members.isEmpty():
             break
-        # In each tile, one member of the first group and one of the last stand for their groups.
-        one = F.struct("component", F.xxhash64("node", "tile").alias("order"), "node")
-        leaders = members.groupBy("tile").agg(F.min(one).alias("first"), F.max(one).alias("last")).select(
-            "tile", F.explode(F.array("first", "last")).alias("t")).select(
-            "tile", F.col("t.component").alias("other"), F.col("t.node").alias("b"))
-        near = (members.join(leaders, "tile").where(F.col("component") != F.col("other"))
-                .groupBy(F.col("node").alias("a"), "other", "b").count()
-                .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
-        compared, found = linked(near)
-        if 10 * found.count() <= compared.count():
+        compared, found = linked(_leader_pairs(members))
+        n_found = found.count()
+        if 10 * n_found <= compared.count() or FEW_LINKS * n_found <= members.count():
             # Most groups that touch are apart for good, so all that remains is compared at once.
             links.append(found)
             found = linked(_remaining_pairs(members, nodes))[1]
@@ -207,6 +202,21 @@ def _grouped(docs: DataFrame) -> DataFrame:
     return result.unionByName(alone)
 
 
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of nodes to compare in one round, from ``members (tile, node, component)``.
+
+    In each tile, one member of the first group stands for it, and the members of all other groups meet only
+    that one. A node that meets a group in several tiles is compared once. So there are never more pairs than
+    places in tiles, however large a group of similar documents is.
+    """
+    one = F.struct("component", F.xxhash64("node", "tile").alias("order"), "node")
+    leaders = members.groupBy("tile").agg(F.min(one).alias("t")).select(
+        "tile", F.col("t.component").alias("other"), F.col("t.node").alias("b"))
+    return (members.join(leaders, "tile").where(F.col("component") != F.col("other"))
+            .groupBy(F.col("node").alias("a"), "other", "b").count()
+            .groupBy("a", "other").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
+
+
 def _relabelled(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """``labels (node, component)`` after merging each component into the smallest within two links of it."""
     a, b = (labels.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component")) for c in "ab")

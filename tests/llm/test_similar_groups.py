@@ -89,3 +89,10 @@ def test_crowded_tiles_are_compared_in_blocks(spark, monkeypatch):
     # Sets of 200 that share 178 are similar enough, so 44 bits may differ.
     assert got == [(a, b) for a in range(70) for b in range(a + 1, 70) if a // 2 != b // 2 and (maps[a] ^ maps[b]).bit_count() <= 44]
     assert got
+
+
+def test_a_large_group_is_compared_with_few_of_its_members(spark):
+    # 60 nodes that meet in 10 tiles, none of them merged yet: in each tile, all but one meet one other node.
+    members = spark.createDataFrame([(tile, node, node) for tile in range(10) for node in range(60)], "tile long, node long, component long")
+    pairs = sorted(map(tuple, ngram_join._leader_pairs(members).collect()))
+    assert pairs == [(node, 0) for node in range(1, 60)]
