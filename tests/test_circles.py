@@ -73,6 +73,15 @@ def test_scores_equal_the_direct_solution(spark, monkeypatch, lists):
     assert all(abs(got[p] - want[p]) <= 0.001 * want[p] for p in want)
 
 
+def test_steps_send_numbers_instead_of_ids(spark, monkeypatch):
+    kept, frame = [], type(spark.range(1))
+    plain = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: kept.append(self.schema.simpleString()) or plain(self))
+    lists = table(spark, random_lists(5))
+    page_rank(friend_edges(lists), circles.everyone(lists))
+    assert kept and not any("string" in schema for schema in kept)
+
+
 def test_no_lists(spark):
     none = table(spark, [])
     for found in (circles.friend_components(friend_edges(none), circles.everyone(none)), circles.friend_triangles(friend_edges(none)),
