@@ -171,3 +171,17 @@ def test_graph_streams_are_current_after_every_batch(spark, tmp_path):
         edges = graph.friend_edges(parse_friend_lists(lines.filter(f"line_id <= {high}")).valid)
         assert rows(sg.current_follower_index(spark, str(tmp_path / "i"))) == rows(graph.collect_followers(edges))
         assert rows(sg.current_common_friends_from(spark, str(tmp_path / "p"))) == rows(graph.common_friends(edges))
+
+
+def test_common_friends_of_all_batches_are_combined_without_a_shuffle(spark, tmp_path):
+    lines, table = friend_lines(spark, ENTRIES), str(tmp_path / "it's here")
+    for batch, days in enumerate(((0, 1), (2, 3), (4, 5))):
+        sg.update_common_friends(spark, lines.filter(F.dayofyear("arrived_at").between(days[0] + 1, days[1] + 1)), table, batch)
+    want = rows(graph.common_friends(graph.friend_edges(parse_friend_lists(lines).valid)))
+    found = sg.current_common_friends_from(spark, table)
+    assert rows(found) == want
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    # Another session doesn't know the table yet.
+    for name in [t.name for t in spark.catalog.listTables() if t.name.startswith("linework_")]:
+        spark.sql(f"DROP TABLE {name}")
+    assert rows(sg.current_common_friends_from(spark, table)) == want
