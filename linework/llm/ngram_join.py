@@ -16,7 +16,8 @@ of shingles in which the sets differ. Pairs that may still be similar get their
 arrays intersected exactly. As the result is groups, pairs that are already connected are left out:
 first each document is compared with one member of the first group in each of its tiles,
 again and again while many groups merge, and then every pair of documents that remains between groups.
-Crowded tiles are compared in blocks by many tasks.
+For these, each tile gathers the sets that may be similar to another one there, and returns only the links
+that its groups need to be joined. Crowded tiles are compared in blocks by many tasks.
 """
 
 from __future__ import annotations
@@ -44,10 +45,15 @@ SIMILAR_PERCENT = 80
 SPARE_TILES = 4
 #: Nodes of a crowded tile that are compared with as many others at once.
 BLOCK_NODES = 16_384
+#: Sets of a crowded tile that are compared with as many others at once, and their finer bitmaps.
+BLOCK_BYTES = 32 << 20
+FINE_BITMAP_WORDS = 128
 #: Rounds end when one finds no more than a link for so many places of nodes in tiles.
 FEW_LINKS = 1_000
 #: Comparisons of bitmaps in one task, and the most tasks.
 TASK_COMPARISONS, MOST_TASKS = 20_000_000, 50_000
+#: Comparisons that take as long as it takes to begin with a cell.
+CELL_COMPARISONS = 20_000
 _PROFILE = "doc_id long, text_key long, n long, node long, bits array<long>, tiles array<array<long>>"
 
 
@@ -156,19 +162,22 @@ def _grouped(docs: DataFrame) -> DataFrame:
         F.col("doc_id").isNull(), "doc_id")).alias("s")).select("node", "s.*"), "shingle-sets")
     cells = _needed_tiles(nodes)
 
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """``node, shingles`` of all wanted nodes."""
+        needed = stored(wanted.select("node").distinct().join(nodes, "node").select("doc_id", "node"), "needed-sets")
+        ids = needed.select("doc_id").distinct()
+        ids = F.broadcast(ids) if needed.count() <= BROADCAST_IDS else ids
+        # Texts that share an id, or have none, are told apart by the hash of their set.
+        texts = given.join(ids, given.doc_id.eqNullSafe(ids.doc_id), "left_semi").select("text")
+        return stored(texts.mapInArrow(_sets, "node long, shingles binary").join(needed.select("node"), "node", "left_semi"), "sets")
+
     def linked(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The pairs ``a, b`` of nodes that may be similar by their bitmaps, and those that are by their sets."""
         left = nodes.select(F.col("node").alias("a"), "n", "bits")
         right = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("bits").alias("other_bits"))
         near = stored(pairs.join(left, "a").join(right, "b").where(
             _may_link(F.col("n"), F.col("m"), "bits", "other_bits")).select("a", "b"), "near-pairs")
-        needed = stored(near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id", "node"),
-                        "needed-sets")
-        ids = needed.select("doc_id").distinct()
-        ids = F.broadcast(ids) if needed.count() <= BROADCAST_IDS else ids
-        # Texts that share an id, or have none, are told apart by the hash of their set.
-        texts = given.join(ids, given.doc_id.eqNullSafe(ids.doc_id), "left_semi").select("text")
-        sets = stored(texts.mapInArrow(_sets, "node long, shingles binary").join(needed.select("node"), "node", "left_semi"), "sets")
+        sets = sets_of(near.select(F.explode(F.array("a", "b")).alias("node")))
         return near, stored(near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
                             .mapInArrow(_intersections, "a long, b long"), "similar-pairs")
@@ -187,7 +196,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
         if 10 * n_found <= compared.count() or FEW_LINKS * n_found <= members.count():
             # Most groups that touch are apart for good, so all that remains is compared at once.
             links.append(found)
-            found = linked(_remaining_pairs(members, nodes))[1]
+            near = stored(_near_members(members, nodes), "near-members")
+            found = stored(_remaining_links(near, sets_of(near)), "remaining-links")
             exhausted = True
         links.append(found)
         # These labels only save comparisons, so neighbours of neighbours are enough.
@@ -228,57 +238,112 @@ def _relabelled(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     return labels.join(twice, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
 
 
+def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """The rows of each cell, from rows in order of their cell, and the places of the two sides to compare.
+
+    Both sides are all rows if the cell has a single block.
+    """
+    def sides(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        side = rows.column("side").to_numpy()
+        x, y = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        return (rows, x, y) if len(x) and len(y) else (rows, *(np.arange(len(side)),) * 2)
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch.column("cell").to_numpy()
+        starts = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist()] if len(cell) else []
+        for start, end in zip(starts, [*starts[1:], len(cell)]):
+            if held and held[0].column("cell")[0].as_py() != cell[start]:
+                yield sides(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(start, end - start))  # the next batch may go on with this cell
+    if held:
+        yield sides(pa.Table.from_batches(held))
+
+
+def _near(n: np.ndarray | int, m: np.ndarray, differing: np.ndarray) -> np.ndarray:
+    """Whether sets of the sizes ``n`` and ``m`` can be similar enough if at least so many shingles differ."""
+    twice = np.minimum(n + m - differing, 2 * np.minimum(n, m))  # twice the most they can share
+    return 100 * twice >= SIMILAR_PERCENT * (2 * (n + m) - twice)
+
+
 def _near_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs ``a, b`` of different groups that may be similar, from rows in order of their cell."""
-    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        side, node, component, n = (rows.column(c).to_numpy() for c in ("side", "node", "component", "n"))
+    """``tile, node`` of the nodes in each cell that may be similar to one of another group there."""
+    for rows, x, y in _by_cell(batches):
+        component, n = (rows.column(c).to_numpy() for c in ("component", "n"))
         bits = [rows.column(f"b{i}").to_numpy().view(np.uint64) for i in range(BITMAP_WORDS)]
-        x, y = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        x, y = (x, y) if len(x) and len(y) else (np.arange(len(side)),) * 2
         other_bits = [b[y] for b in bits]
+        found = np.zeros(len(n), bool)
         step = max(1, 200_000 // len(y))
         for at in range(0, len(x), step):
             part = x[at:at + step]
             differing = np.zeros((len(part), len(y)), np.int64)
             for b, other in zip(bits, other_bits):
                 differing += np.bitwise_count(b[part, None] ^ other)
-            total = n[part, None] + n[y]
-            twice = np.minimum(total - differing, 2 * np.minimum(n[part, None], n[y]))  # twice the most they can share
-            near = (100 * twice >= SIMILAR_PERCENT * (2 * total - twice)) & (component[part, None] != component[y])
-            i, j = np.nonzero(near)
-            a, b = node[part[i]], node[y[j]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    held: pa.Table | None = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([held, rows]) if held is not None else rows
-        cell = rows.column("cell").to_numpy()
-        bounds = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist()]
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            yield from compare(rows.slice(start, end - start))
-        held = rows.slice(bounds[-1])  # the next batch may go on with this cell
-    if held is not None and len(held):
-        yield from compare(held)
-
-
-def _remaining_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different groups that share a tile and may be similar.
-
-    A crowded tile is cut into blocks of about :data:`BLOCK_NODES` nodes, and every two blocks are
-    compared in a cell of their own. Only pairs that pass the test of their bitmaps leave a task.
+            near = _near(n[part, None], n[y], differing) & (component[part, None] != component[y])
+            found[part] |= near.any(axis=1)
+            found[y] |= near.any(axis=0)
+        yield from rows.select(["tile", "node"]).filter(pa.array(found)).to_batches()
+
+
+def _links_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` that join all groups in each cell that similar sets connect, one fewer than there are groups."""
+    width = 64 * FINE_BITMAP_WORDS
+    for rows, x, y in _by_cell(batches):
+        node = rows.column("node").to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+        n = np.array([len(s) for s in sets])
+        bits = np.stack([np.packbits((np.bincount((s >> np.uint64(40)).astype(np.int64) % width, minlength=width) & 1).astype(np.uint8)).view(np.uint64)
+                         for s in sets])
+        group = np.unique(rows.column("component").to_numpy(), return_inverse=True)[1]
+        links: list[tuple[int, int]] = []
+        for i in x:
+            others = y[group[y] != group[i]]
+            differing = np.bitwise_count(bits[i] ^ bits[others]).sum(axis=1, dtype=np.int64)
+            for j in others[_near(n[i], n[others], differing)]:
+                if group[i] != group[j]:
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * common >= SIMILAR_PERCENT * (n[i] + n[j] - common):
+                        links.append((node[i], node[j]))
+                        group[group == group[j]] = group[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _cells(members: DataFrame, size: Column, block: int, comparisons: int) -> DataFrame:
+    """``members`` with a ``cell`` and ``side``, in tasks of about so many ``comparisons`` and in order of their cell.
+
+    A crowded tile is cut into blocks with a total ``size`` of about ``block``, and every two blocks are
+    compared in a cell of their own.
     """
-    crowds = stored(members.groupBy("tile").agg(F.count("*").alias("crowd")), "crowds")
-    work = crowds.agg(F.sum(F.col("crowd").cast("double") * F.col("crowd"))).first()[0] or 0
-    facts = members.join(nodes.select("node", "n", "bits.*"), "node").join(crowds.where(F.col("crowd") > BLOCK_NODES), "tile", "left")
-    blocks = F.ceil(F.coalesce("crowd", F.lit(1)) / BLOCK_NODES)
+    crowds = stored(members.groupBy("tile").agg(F.count("*").alias("crowd"), F.sum(size).alias("size")), "crowds")
+    work = crowds.agg(F.sum(F.col("crowd").cast("double") * F.col("crowd") + CELL_COMPARISONS)).first()[0] or 0
+    blocks = F.ceil(F.coalesce("size", F.lit(1)) / block)
     own = F.pmod(F.xxhash64("node"), blocks)
-    cells = (facts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    large = crowds.where(F.col("size") > block).select("tile", "size")
+    cells = (members.join(large, "tile", "left").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .select(F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                     (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "component", "n",
-                     *[f"b{i}" for i in range(BITMAP_WORDS)]))
-    tasks = int(min(max(work / TASK_COMPARISONS, 1), MOST_TASKS))
-    return cells.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(_near_in_cells, "a long, b long").distinct()
+                     (F.col("own") > F.col("other")).cast("int").alias("side"), *members.columns))
+    tasks = int(min(max(work / comparisons, 1), MOST_TASKS))
+    return cells.repartition(tasks, "cell").sortWithinPartitions("cell")
+
+
+def _near_members(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of ``members (tile, node, component)`` that may be similar to one of another group in their tile."""
+    facts = members.select("tile", "node", "component").join(nodes.select("node", "n", "bits.*"), "node")
+    near = _cells(facts, F.lit(1), BLOCK_NODES, TASK_COMPARISONS).mapInArrow(_near_in_cells, "tile long, node long").distinct()
+    return members.select("tile", "node", "component").join(near, ["tile", "node"])
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all groups of ``members (tile, node, component)`` that are similar in a tile.
+
+    Sets are compared where the members of a tile are gathered, and a pair that other links have joined by then is
+    left out. So the links are fewer than the members, however many of them are similar.
+    """
+    facts = members.join(sets, "node")
+    return _cells(facts, F.length("shingles") + 8 * FINE_BITMAP_WORDS, BLOCK_BYTES, TASK_COMPARISONS // 20).mapInArrow(_links_in_cells, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

@@ -85,10 +85,14 @@ def test_crowded_tiles_are_compared_in_blocks(spark, monkeypatch):
     nodes = spark.createDataFrame([(i, 200, tuple(words(m))) for i, m in enumerate(maps)], f"node: bigint, n: bigint, bits: struct<{names}>")
     members = spark.createDataFrame([(i, tile, i // 2) for i in range(70) for tile in (7, 8)] + [(1, 9, 0), (2, 9, 1)],
                                     "node long, tile long, component long")
-    got = sorted(map(tuple, ngram_join._remaining_pairs(members, nodes).collect()))
-    # Sets of 200 that share 178 are similar enough, so 44 bits may differ.
-    assert got == [(a, b) for a in range(70) for b in range(a + 1, 70) if a // 2 != b // 2 and (maps[a] ^ maps[b]).bit_count() <= 44]
-    assert got
+    got = sorted(map(tuple, ngram_join._near_members(members, nodes).select("tile", "node", "component").collect()))
+
+    def near(a, b):  # sets of 200 that share 178 are similar enough, so 44 bits may differ
+        return a // 2 != b // 2 and (maps[a] ^ maps[b]).bit_count() <= 44
+
+    tiles = {7: range(70), 8: range(70), 9: (1, 2)}
+    want = [(tile, a, a // 2) for tile, group in tiles.items() for a in group if any(near(a, b) for b in group)]
+    assert got == want and 0 < len(want) < 140
 
 
 def test_a_large_group_is_compared_with_few_of_its_members(spark):
@@ -96,3 +100,21 @@ def test_a_large_group_is_compared_with_few_of_its_members(spark):
     members = spark.createDataFrame([(tile, node, node) for tile in range(10) for node in range(60)], "tile long, node long, component long")
     pairs = sorted(map(tuple, ngram_join._leader_pairs(members).collect()))
     assert pairs == [(node, 0) for node in range(1, 60)]
+
+
+def test_similar_sets_of_a_tile_give_no_more_links_than_they_need(spark, monkeypatch):
+    # 60 sets in two groups of similar ones, and one apart; the blocks are small enough for every kind of cell.
+    sets = [range(1000 * (i % 2), 1000 * (i % 2) + 100) for i in range(60)] + [range(5000, 5100)]
+    rng = random.Random(5)
+    hashes = {k: rng.getrandbits(64) for s in sets for k in s}
+    shingles = spark.createDataFrame([(i, b"".join(h.to_bytes(8, "little") for h in sorted([*(hashes[k] for k in s), i << 40])))
+                                      for i, s in enumerate(sets)], "node long, shingles binary")
+    members = spark.createDataFrame([(7, i, i) for i in range(61)], "tile long, node long, component long")
+    links = list(map(tuple, ngram_join._remaining_links(members, shingles).collect()))
+    assert len(links) == 58 and all(a % 2 == b % 2 and 60 not in (a, b) for a, b in links)
+    monkeypatch.setattr(ngram_join, "BLOCK_BYTES", 30_000)
+    links = list(map(tuple, ngram_join._remaining_links(members, shingles).collect()))
+    group = list(range(61))
+    for a, b in links:
+        group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group)) == 3 and len(links) < 61 * 4
